@@ -57,3 +57,23 @@ def freeze(df: DataFrame) -> DataFrame:
     so later actions see the same rows even if a task is re-run elsewhere."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_CONF = "mixcert.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for Arrow batch
+    functions) by adding a zip of it to the session, once per session."""
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import mixcert
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(mixcert.__file__))
+    staging = tempfile.mkdtemp(prefix="mixcert-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "mixcert"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="mixcert"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
