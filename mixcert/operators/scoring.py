@@ -187,8 +187,8 @@ def quantile_aggs(levels: list[float], start_cols: dict[float, str]) -> list[Col
     aggs = []
     for i, p in enumerate(levels):
         q0 = F.col(start_cols[p])
-        aggs.append(F.avg(below_probability(q0)).alias(f"_F{i}"))
-        aggs.append(F.avg(density_at(q0)).alias(f"_f{i}"))
+        aggs.append(F.avg(below_probability(q0)).alias(f"_cdf{i}"))
+        aggs.append(F.avg(density_at(q0)).alias(f"_pdf{i}"))
     return aggs
 
 
@@ -197,11 +197,11 @@ def newton_quantiles(df: DataFrame, levels: list[float], start_cols: dict[float,
     out = df
     for i, p in enumerate(levels):
         q0 = F.col(start_cols[p])
-        step = F.when(F.col(f"_f{i}") > 0, (F.col(f"_F{i}") - F.lit(p)) / F.col(f"_f{i}")).otherwise(0.0)
+        step = F.when(F.col(f"_pdf{i}") > 0, (F.col(f"_cdf{i}") - F.lit(p)) / F.col(f"_pdf{i}")).otherwise(0.0)
         out = out.withColumn(names[i], q0 - step)
     for i in range(1, len(levels)):
         out = out.withColumn(names[i], F.greatest(F.col(names[i]), F.col(names[i - 1])))
-    return out.drop(*[f"_F{i}" for i in range(len(levels))], *[f"_f{i}" for i in range(len(levels))])
+    return out.drop(*[f"_cdf{i}" for i in range(len(levels))], *[f"_pdf{i}" for i in range(len(levels))])
 
 
 def predictive_draw_values(fanned: DataFrame, key: str, seed: int = 42) -> Column:

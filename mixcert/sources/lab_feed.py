@@ -111,7 +111,7 @@ def current_tests(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 def labelled_tests(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Current tests whose seven amounts, age and strength are all present."""
-    cols = ["test_id", *(extra or []), *OBSERVATION_COLUMNS]
+    cols = list(dict.fromkeys(["test_id", *(extra or []), *OBSERVATION_COLUMNS]))
     cur = current_tests(raw, cols)
     cond = F.lit(True)
     for c in OBSERVATION_COLUMNS:
