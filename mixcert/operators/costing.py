@@ -73,16 +73,26 @@ def regional_cost(
     priced = long.join(iv.hint("broadcast"), cond, "left").select(
         long[key], long["region"], long["ingredient"], long["amount"], iv["unit_cost"]
     )
-    amount = F.col("amount")
-    positive = amount > 0
-    return priced.groupBy(key).agg(
+    per_row = priced.groupBy(key).agg(
         F.first("region", ignorenulls=True).alias("region"),
-        F.sum(F.when(positive, F.col("unit_cost") * amount).otherwise(F.lit(0.0))).alias("_cost"),
-        F.count_if(positive & F.col("unit_cost").isNull()).cast("int").alias("n_unpriced"),
-        F.count_if(amount.isNull()).alias("_missing"),
-    ).select(
+        *[F.max(F.when(F.col("ingredient") == a, F.col("amount"))).alias(f"_a{i}") for i, a in enumerate(amounts)],
+        *[F.max(F.when(F.col("ingredient") == a, F.col("unit_cost"))).alias(f"_p{i}") for i, a in enumerate(amounts)],
+    )
+    # Terms are added in a fixed ingredient order, so the sum is reproducible.
+    cost = None
+    unpriced = None
+    missing = None
+    for i, _ in enumerate(amounts):
+        a, p = F.col(f"_a{i}"), F.col(f"_p{i}")
+        term = F.when(a > 0, p * a).otherwise(F.lit(0.0))
+        cost = term if cost is None else cost + term
+        flag = F.when((a > 0) & p.isNull(), 1).otherwise(0)
+        unpriced = flag if unpriced is None else unpriced + flag
+        miss = F.when(a.isNull(), 1).otherwise(0)
+        missing = miss if missing is None else missing + miss
+    return per_row.select(
         key,
         "region",
-        F.when((F.col("_missing") == 0) & (F.col("n_unpriced") == 0), F.col("_cost")).alias("cost"),
-        "n_unpriced",
+        F.when((missing == 0) & (unpriced == 0), cost).alias("cost"),
+        unpriced.cast("int").alias("n_unpriced"),
     )

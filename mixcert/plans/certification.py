@@ -76,3 +76,43 @@ def cheapest_approved_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = inputs.candidates(spark, data_dir).withColumn("cost", linear_cost())
     normal = decision.certify_normal(cands, draws, scalers, carry=["plant_code", "cost"])
     return decision.cheapest_approved(normal.where(F.col("model") == "blr_hier"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the normal rule evaluated draw by draw.
+
+def _normal_rule_sql() -> str:
+    from mixcert.plans.preparation import CANDIDATES_CTE
+    from mixcert.plans.validation import MODEL_SCALER_CTE, _model_terms
+
+    return (
+        "WITH x AS (SELECT 1)"
+        + CANDIDATES_CTE
+        + MODEL_SCALER_CTE
+        + f""",
+cf AS (
+  SELECT *, cement * 1.0 + blast_furnace_slag * 0.5 + fly_ash * 0.3 + water * 0.01
+            + superplasticizer * 5.0 + coarse_aggregate * 0.05 + fine_aggregate * 0.05 AS cost
+  FROM cand
+),
+mu AS (
+  SELECT c.candidate_id, c.plant_code, c.cost, d.model, {_model_terms('c')} AS mu, d.sigma
+  FROM cf c CROSS JOIN posterior_draws d JOIN ws ON ws.model = d.model
+),
+nr AS (
+  SELECT model, candidate_id, any_value(plant_code) AS plant_code, any_value(cost) AS cost,
+         avg(mu) AS mean, sqrt(var_pop(mu) + avg(sigma * sigma)) AS std
+  FROM mu GROUP BY model, candidate_id
+),
+nr2 AS (SELECT *, mean - 1.6448536 * std AS lower_bound FROM nr)
+"""
+    )
+
+
+CERTIFY_NORMAL_SQL = _normal_rule_sql() + """
+SELECT model, candidate_id, mean, std, lower_bound, coalesce(lower_bound >= 35, false) AS approved FROM nr2"""
+
+CHEAPEST_APPROVED_MIX_SQL = _normal_rule_sql() + """
+SELECT plant_code, candidate_id, cost, mean, std FROM nr2
+WHERE model = 'blr_hier' AND lower_bound >= 35
+QUALIFY row_number() OVER (PARTITION BY plant_code ORDER BY cost, candidate_id) = 1"""

@@ -105,26 +105,40 @@ def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms of the first six features, raw and standardised."""
+    """Histograms of the first six features, raw and standardised.  Scaling is
+    a monotone affine map, so a value's scaled bin is its raw bin: the scaled
+    rows reuse the raw counts with edges mapped through (x − mean)/sd, which
+    keeps the counts identical between stages even for values on an edge."""
     lab = _labelled_features(spark, data_dir)
-    stats = lab.agg(
-        *[F.avg(f).alias(f"_m_{f}") for f in SCALING_FEATURES],
-        *[F.stddev_pop(f).alias(f"_s_{f}") for f in SCALING_FEATURES],
+    long = lab.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in SCALING_FEATURES])
+        ).alias("_s")
+    ).select("_s.*")
+    raw = histogram(long, ["feature"], "value", 30)
+    stats = long.groupBy("feature").agg(
+        F.avg("value").alias("_m"),
+        F.stddev_pop("value").alias("_sd"),
+        F.min("value").alias("_mn"),
+        F.max("value").alias("_mx"),
     )
-    joined = lab.crossJoin(F.broadcast(stats))
-    structs = []
-    for f in SCALING_FEATURES:
-        sd = F.when(F.col(f"_s_{f}") == 0, F.lit(1.0)).otherwise(F.col(f"_s_{f}"))
-        structs.append(F.struct(F.lit("raw").alias("stage"), F.lit(f).alias("feature"), F.col(f).alias("value")))
-        structs.append(
-            F.struct(
-                F.lit("scaled").alias("stage"),
-                F.lit(f).alias("feature"),
-                ((F.col(f) - F.col(f"_m_{f}")) / sd).alias("value"),
-            )
-        )
-    long = joined.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
-    return histogram(long, ["stage", "feature"], "value", 30)
+    sd = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
+    lo_s = (F.col("_mn") - F.col("_m")) / sd
+    hi_s = (F.col("_mx") - F.col("_m")) / sd
+    stats = stats.select(
+        "feature",
+        F.when(lo_s == hi_s, lo_s - 0.5).otherwise(lo_s).alias("_lo"),
+        F.when(lo_s == hi_s, hi_s + 0.5).otherwise(hi_s).alias("_hi"),
+    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(30.0))
+    scaled = raw.join(stats, "feature").select(
+        F.lit("scaled").alias("stage"),
+        "feature",
+        "bin",
+        (F.col("_lo") + F.col("bin") * F.col("_w")).alias("lower"),
+        (F.col("_lo") + (F.col("bin") + 1) * F.col("_w")).alias("upper"),
+        "count",
+    )
+    return raw.select(F.lit("raw").alias("stage"), "feature", "bin", "lower", "upper", "count").unionByName(scaled)
 
 
 def profile_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +190,209 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     correlation_matrix(spark, data_dir).write.mode("overwrite").parquet(root + "/correlation_matrix")
     iqr_outliers(spark, data_dir).write.mode("overwrite").parquet(root + "/iqr_outliers")
     return spark.read.parquet(root + "/report")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the profiling queries return.
+
+_OBS = OBSERVATION_COLUMNS
+_NUM = {c: (f"{c}::DOUBLE" if c == "age" else c) for c in _OBS}
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _hist_sql(source: str, group_cols: list[str], n_bins: int) -> str:
+    """Equal-width histogram of (group..., value) rows in ``source``."""
+    g = ", ".join(group_cols)
+    return f"""
+st AS (
+  SELECT {g}, min(value) AS mn, max(value) AS mx, count(value) AS n FROM {source} GROUP BY {g}
+),
+st2 AS (
+  SELECT *, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+            CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM st
+),
+st3 AS (SELECT *, (hi - lo) / {float(n_bins)} AS w FROM st2),
+b AS (
+  SELECT s.*, v.value, floor((v.value - s.lo) / s.w) AS b0
+  FROM {source} v JOIN st3 s USING ({g})
+),
+b2 AS (
+  SELECT {g}, least(greatest(CASE WHEN value < lo + b0 * w THEN b0 - 1
+                                  WHEN value >= lo + (b0 + 1) * w THEN b0 + 1
+                                  ELSE b0 END, 0), {n_bins - 1}) AS bin
+  FROM b
+),
+cnt AS (SELECT {g}, bin, count(*) AS c FROM b2 GROUP BY ALL),
+grid AS (SELECT s.*, r.range AS bin FROM st3 s CROSS JOIN range({n_bins}) r),
+hist AS (
+  SELECT grid.*, grid.lo + grid.bin * grid.w AS lower, grid.lo + (grid.bin + 1) * grid.w AS upper,
+         coalesce(cnt.c, 0)::BIGINT AS count
+  FROM grid LEFT JOIN cnt USING ({g}, bin)
+)"""
+
+
+READ_OBSERVATIONS_SQL = "SELECT test_id AS row_id, " + ", ".join(
+    c if c == "age" else f"{inputs.nan_as_null_sql(c)} AS {c}" for c in _OBS
+) + " FROM strength_tests"
+
+ENGINEER_FEATURES_SQL = inputs.CURRENT_TESTS_CTE + """
+SELECT test_id, ln(age + 1.0) AS log_age, water / (cement + 1e-10) AS water_cement_ratio,
+       (blast_furnace_slag + fly_ash) / (cement + blast_furnace_slag + fly_ash + 1e-10) AS scm_fraction
+FROM cur"""
+
+DESCRIBE_COLUMNS_SQL = inputs.CURRENT_TESTS_CTE + _union(
+    [
+        f"SELECT '{c}' AS column_name, count({c})::BIGINT AS count, avg({_NUM[c]}) AS mean, "
+        f"stddev_samp({_NUM[c]}) AS std, min({_NUM[c]}) AS min, quantile_cont({_NUM[c]}, 0.25) AS q25, "
+        f"quantile_cont({_NUM[c]}, 0.5) AS q50, quantile_cont({_NUM[c]}, 0.75) AS q75, "
+        f"max({_NUM[c]}) AS max FROM cur"
+        for c in _OBS
+    ]
+)
+
+PREVIEW_SQL = inputs.CURRENT_TESTS_CTE + f"SELECT test_id, {', '.join(_OBS)} FROM cur ORDER BY test_id LIMIT 5"
+
+DESCRIBE_BY_MIX_CODE_SQL = inputs.CURRENT_TESTS_CTE + """
+SELECT mix_code, count(compressive_strength)::BIGINT AS n, avg(compressive_strength) AS mean,
+       stddev_samp(compressive_strength) AS std, min(compressive_strength) AS min,
+       max(compressive_strength) AS max
+FROM cur WHERE age = 28 AND compressive_strength IS NOT NULL AND mix_code IS NOT NULL
+GROUP BY mix_code"""
+
+HISTOGRAM_SQL = (
+    inputs.CURRENT_TESTS_CTE
+    + ", longv AS ("
+    + _union([f"SELECT '{c}' AS column_name, {_NUM[c]} AS value FROM cur WHERE {c} IS NOT NULL" for c in _OBS])
+    + "),"
+    + _hist_sql("longv", ["column_name"], 30)
+    + """,
+centre AS (SELECT column_name, avg(value) AS mean, quantile_cont(value, 0.5) AS median FROM longv GROUP BY ALL)
+SELECT column_name, bin::INTEGER AS bin, lower, upper, count, mean, median FROM hist JOIN centre USING (column_name)"""
+)
+
+
+def _r(a: str, b: str, source: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    am = f"CASE WHEN {both} THEN {a} END"
+    bm = f"CASE WHEN {both} THEN {b} END"
+    return (
+        f"covar_samp({am}, {bm}) / NULLIF(stddev_samp({am}) * stddev_samp({bm}), 0)"
+    )
+
+
+_FEATS = FEATURES
+_CURF = """, curf AS (
+  SELECT *, age::DOUBLE AS age_d, ln(age + 1.0) AS log_age, water / (cement + 1e-10) AS water_cement_ratio,
+         (blast_furnace_slag + fly_ash) / (cement + blast_furnace_slag + fly_ash + 1e-10) AS scm_fraction
+  FROM cur)
+"""
+
+
+def _col(c: str) -> str:
+    return "age_d" if c == "age" else c
+
+
+CORRELATION_MATRIX_SQL = inputs.CURRENT_TESTS_CTE + _CURF + _union(
+    [
+        (
+            f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+            + (
+                f"CASE WHEN count({_col(a)}) >= 2 AND stddev_samp({_col(a)}) > 0 THEN 1.0 END"
+                if a == b
+                else _r(_col(a), _col(b), "curf")
+            )
+            + f" AS r, count_if({_col(a)} IS NOT NULL AND {_col(b)} IS NOT NULL)::BIGINT AS n FROM curf"
+        )
+        for a in CORRELATION_COLUMNS
+        for b in CORRELATION_COLUMNS
+    ]
+)
+
+TARGET_CORRELATIONS_SQL = (
+    inputs.CURRENT_TESTS_CTE
+    + ", rr AS ("
+    + _union([f"SELECT '{f}' AS feature, {_r(f, TARGET, 'labf')} AS r FROM labf" for f in _FEATS])
+    + ")\nSELECT feature, r, (row_number() OVER (ORDER BY r DESC NULLS LAST, feature))::INTEGER AS rank FROM rr"
+)
+
+TRANSFORM_GAIN_SQL = (
+    inputs.CURRENT_TESTS_CTE
+    + ", rr AS ("
+    + _union(
+        [
+            f"SELECT '{c}' AS column_name, {_r(c, TARGET, 'labf')} AS r_raw, "
+            f"{_r(f'ln({c} + 1.0)', TARGET, 'labf')} AS r_log FROM labf"
+            for c in AMOUNTS + ["age"]
+        ]
+    )
+    + ")\nSELECT column_name, r_raw, r_log, r_log - r_raw AS gain, coalesce(r_log > r_raw, false) AS recommend_log FROM rr"
+)
+
+IQR_OUTLIERS_SQL = inputs.CURRENT_TESTS_CTE + _union(
+    [
+        f"""SELECT '{c}' AS column_name, count(x)::BIGINT AS count, any_value(q1) AS q1, any_value(q3) AS q3,
+       any_value(q3 - q1) AS iqr, any_value(lf) AS lower_fence, any_value(uf) AS upper_fence,
+       count_if(x < lf OR x > uf)::BIGINT AS n_outliers,
+       100.0 * count_if(x < lf OR x > uf) / count(x) AS pct_outliers,
+       min(x) FILTER (WHERE x >= lf) AS whisker_low, max(x) FILTER (WHERE x <= uf) AS whisker_high
+FROM (SELECT {_NUM[c]} AS x FROM cur) t,
+     (SELECT q1, q3, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf
+      FROM (SELECT quantile_cont({_NUM[c]}, 0.25) AS q1, quantile_cont({_NUM[c]}, 0.75) AS q3 FROM cur)) f"""
+        for c in _OBS
+    ]
+)
+
+TARGET_PROFILE_SQL = inputs.CURRENT_TESTS_CTE + """
+SELECT count(compressive_strength)::BIGINT AS n, min(compressive_strength) AS min,
+       max(compressive_strength) AS max, avg(compressive_strength) AS mean,
+       stddev_samp(compressive_strength) AS std,
+       CASE WHEN count(compressive_strength) >= 3 AND stddev_pop(compressive_strength) > 0
+            THEN skewness(compressive_strength) END AS skewness
+FROM cur WHERE compressive_strength IS NOT NULL"""
+
+_MISSING_TYPES = [
+    ("test_id", "bigint"), ("batch_id", "bigint"), ("mix_code", "string"), ("plant_code", "string"),
+    ("lab_code", "string"), *[(a, "double") for a in AMOUNTS], ("age", "int"),
+    ("compressive_strength", "double"), ("specimen", "struct<shape:string,size_mm:double>"),
+    ("status", "string"), ("cast_at", "timestamp"), ("tested_at", "timestamp"),
+    ("received_at", "timestamp"), ("notes", "string"),
+]
+
+MISSING_COUNTS_SQL = "WITH m AS (" + _union(
+    [
+        f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*)::BIGINT AS row_count, "
+        + (
+            f"count_if({inputs.nan_as_null_sql(c)} IS NULL)::BIGINT"
+            if t == "double"
+            else f"count_if({c} IS NULL)::BIGINT"
+        )
+        + f" AS null_count FROM strength_tests"
+        for c, t in _MISSING_TYPES
+    ]
+) + ")\nSELECT *, (sum(null_count) OVER ())::BIGINT AS null_total FROM m"
+
+SCALING_HISTOGRAMS_SQL = (
+    inputs.CURRENT_TESTS_CTE
+    + ", longv AS ("
+    + _union([f"SELECT '{f}' AS feature, {f} AS value FROM labf" for f in SCALING_FEATURES])
+    + "),"
+    + _hist_sql("longv", ["feature"], 30)
+    + """,
+sst AS (
+  SELECT feature, avg(value) AS m, CASE WHEN stddev_pop(value) = 0 THEN 1.0 ELSE stddev_pop(value) END AS sd,
+         min(value) AS mn, max(value) AS mx FROM longv GROUP BY feature
+),
+sst2 AS (SELECT feature, (mn - m) / sd AS a, (mx - m) / sd AS b FROM sst),
+sst3 AS (
+  SELECT feature, CASE WHEN a = b THEN a - 0.5 ELSE a END AS slo, CASE WHEN a = b THEN b + 0.5 ELSE b END AS shi
+  FROM sst2
+)
+SELECT 'raw' AS stage, feature, bin::INTEGER AS bin, lower, upper, count FROM hist
+UNION ALL
+SELECT 'scaled' AS stage, feature, bin::INTEGER AS bin, slo + bin * ((shi - slo) / 30.0) AS lower,
+       slo + (bin + 1) * ((shi - slo) / 30.0) AS upper, count
+FROM hist JOIN sst3 USING (feature)"""
+)

@@ -253,3 +253,109 @@ def ppc_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = s.select("model", F.lit("observed").alias("series"), F.col("y_true").alias("value"))
     series = observed.unionByName(replicates).unionByName(mean_draw)
     return histogram(series, ["model", "series"], "value", 30, density=True)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the saved models scored draw by draw.
+
+def _model_terms(row: str) -> str:
+    """mu_d = alpha + Σ beta[pos + 1]·(x − center)/scale over the scaler's features."""
+    feats = {
+        "cement": f"{row}.cement",
+        "blast_furnace_slag": f"{row}.blast_furnace_slag",
+        "fly_ash": f"{row}.fly_ash",
+        "water": f"{row}.water",
+        "superplasticizer": f"{row}.superplasticizer",
+        "coarse_aggregate": f"{row}.coarse_aggregate",
+        "fine_aggregate": f"{row}.fine_aggregate",
+        "age": f"{row}.age::DOUBLE",
+        "log_age": f"ln({row}.age + 1.0)",
+        "water_cement_ratio": f"{row}.water / ({row}.cement + 1e-10)",
+        "scm_fraction": f"({row}.blast_furnace_slag + {row}.fly_ash) / "
+        f"({row}.cement + {row}.blast_furnace_slag + {row}.fly_ash + 1e-10)",
+    }
+    return "d.alpha + " + " + ".join(
+        f"d.beta[ws.p_{f} + 1] * ({e} - ws.c_{f}) / ws.s_{f}" for f, e in feats.items()
+    )
+
+
+MODEL_SCALER_CTE = ", ws AS (SELECT model, " + ", ".join(
+    f"max(position) FILTER (WHERE feature = '{f}') AS p_{f}, max(center) FILTER (WHERE feature = '{f}') AS c_{f}, "
+    f"max(scale) FILTER (WHERE feature = '{f}') AS s_{f}"
+    for f in [
+        "cement", "blast_furnace_slag", "fly_ash", "water", "superplasticizer", "coarse_aggregate",
+        "fine_aggregate", "age", "log_age", "water_cement_ratio", "scm_fraction",
+    ]
+) + " FROM model_scalers GROUP BY model)"
+
+LABELLED_SCORES_CTE = (
+    inputs.CURRENT_TESTS_CTE
+    + MODEL_SCALER_CTE
+    + f""",
+mu AS (
+  SELECT l.test_id, l.plant_code, l.cement, l.water, l.age, l.compressive_strength AS y, d.model,
+         {_model_terms('l')} AS mu, d.sigma
+  FROM labf l CROSS JOIN posterior_draws d JOIN ws ON ws.model = d.model
+),
+sc AS (
+  SELECT model, test_id, any_value(plant_code) AS plant_code, any_value(cement) AS cement,
+         any_value(water) AS water, any_value(age) AS age, any_value(y) AS y_true,
+         avg(mu) AS pred_mean, sqrt(var_pop(mu) + avg(sigma * sigma)) AS pred_std
+  FROM mu GROUP BY model, test_id
+)
+"""
+)
+
+SCORE_WITH_SAVED_MODEL_SQL = LABELLED_SCORES_CTE + "SELECT model, test_id, pred_mean, pred_std, y_true FROM sc"
+
+PREDICTION_TABLE_SQL = LABELLED_SCORES_CTE + """,
+w AS (
+  SELECT test_id, any_value(y_true) AS y_true,
+         max(pred_mean) FILTER (WHERE model = 'blr_hier') AS hier_mean,
+         max(pred_std) FILTER (WHERE model = 'blr_hier') AS hier_std,
+         max(pred_mean) FILTER (WHERE model = 'blr_flat') AS flat_mean,
+         max(pred_std) FILTER (WHERE model = 'blr_flat') AS flat_std
+  FROM sc GROUP BY test_id
+)
+SELECT test_id, y_true, hier_mean, hier_std, hier_mean - 2 * hier_std AS hier_lower, hier_mean + 2 * hier_std AS hier_upper,
+       flat_mean, flat_std, flat_mean - 2 * flat_std AS flat_lower, flat_mean + 2 * flat_std AS flat_upper
+FROM w"""
+
+
+def _metrics_sql(group: str) -> str:
+    return f"""
+SELECT {group}, count(*)::BIGINT AS n, sqrt(avg((y_true - pred_mean) ^ 2)) AS rmse,
+       avg(abs(y_true - pred_mean)) AS mae,
+       CASE WHEN sum((y_true - ym) ^ 2) > 0 THEN 1 - sum((y_true - pred_mean) ^ 2) / sum((y_true - ym) ^ 2) END AS r2,
+       100.0 * avg(abs(y_true - pred_mean) / abs(y_true)) FILTER (WHERE y_true <> 0) AS mape,
+       count_if(y_true = 0)::BIGINT AS mape_skipped
+FROM (SELECT *, avg(y_true) OVER (PARTITION BY {group}) AS ym FROM sc) GROUP BY {group}"""
+
+
+BACKTEST_SAVED_MODEL_SQL = LABELLED_SCORES_CTE + _metrics_sql("model")
+
+REGRESSION_METRICS_BY_PLANT_SQL = (
+    LABELLED_SCORES_CTE
+    + "SELECT model, plant_code, n, rmse, mae, r2, mape FROM ("
+    + _metrics_sql("model, plant_code")
+    + ")"
+)
+
+MODEL_COMPARISON_SQL = LABELLED_SCORES_CTE + ", mt AS (" + _metrics_sql("model") + """),
+lng AS (
+  SELECT model, 'rmse' AS metric, rmse AS value, -rmse AS score FROM mt
+  UNION ALL SELECT model, 'mae', mae, -mae FROM mt
+  UNION ALL SELECT model, 'r2', r2, r2 FROM mt
+),
+rk AS (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY score DESC, model) AS o FROM lng)
+SELECT a.metric, a.model AS winner, a.value AS best_value, b.value AS runner_up_value
+FROM rk a LEFT JOIN rk b ON a.metric = b.metric AND b.o = 2 WHERE a.o = 1"""
+
+RESIDUAL_CORRELATIONS_SQL = LABELLED_SCORES_CTE + """,
+rs AS (SELECT model, y_true - pred_mean AS residual, cement, water, age::DOUBLE AS age,
+              water / (cement + 1e-10) AS water_cement_ratio FROM sc)
+""" + "\nUNION ALL\n".join(
+    f"SELECT model, '{c}' AS covariate, covar_samp(residual, {c}) / NULLIF(stddev_samp(residual) * stddev_samp({c}), 0) AS r, "
+    f"count_if(residual IS NOT NULL AND {c} IS NOT NULL)::BIGINT AS n FROM rs GROUP BY model"
+    for c in ["cement", "water", "age", "water_cement_ratio"]
+)
