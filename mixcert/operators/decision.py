@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixcert.functions.features import AMOUNTS, linear_cost
-from mixcert.functions.normal import Z_95
+from mixcert.functions.features import (
+    AMOUNTS,
+    FEATURES,
+    feature_columns,
+    linear_cost,
+    scm_fraction,
+    water_cement_ratio,
+)
+from mixcert.functions.normal import Z_95, normal_cdf
 from mixcert.operators import scoring
 from mixcert.operators.histogram import histogram
 
@@ -45,16 +52,16 @@ def reliability_scores(
     thresholds[i]) for each threshold.  ``rows`` should be hash-partitioned on
     ``key`` so the per-row aggregate after the fan-out reuses that layout."""
     carry = list(carry or [])
-    cdraws, summary = scoring.model_summary(draws, scalers)
+    summary, thinned = scoring.scoring_tables(draws, scalers, n_keep, seed)
     rz = scoring.with_predictive_moments(
         scoring.standardise_for_models(rows, summary, keep=[key, *carry])
     )
-    thinned = scoring.thin_draws(cdraws, n_keep, seed)
-    fanned = scoring.fan_out(rz, thinned)
-    aggs = [F.avg(scoring.exceed_probability(t)).alias(f"rel_{i}") for i, t in enumerate(thresholds)]
-    keep = ["pred_mean", "pred_std", *carry]
-    aggs += [F.any_value(c).alias(c) for c in keep]
-    return fanned.groupBy(key, "model").agg(*aggs)
+    return scoring.mixture_stats(
+        rz,
+        thinned,
+        keep=[key, "model", "pred_mean", "pred_std", *carry],
+        exceed={f"rel_{i}": float(t) for i, t in enumerate(thresholds)},
+    )
 
 
 def certify(
@@ -105,7 +112,7 @@ def certify_normal(
     """Normal-approximation rule without any fan-out: approve when
     mean − z·std ≥ s_min, using the exact mixture mean and sd."""
     carry = list(carry or [])
-    _, summary = scoring.model_summary(draws, scalers)
+    summary, _ = scoring.scoring_tables(draws, scalers, None)
     rows = candidates.withColumn("_complete", complete_features())
     rz = scoring.with_predictive_moments(
         scoring.standardise_for_models(rows, summary, keep=[key, "_complete", *carry])
@@ -256,6 +263,22 @@ def threshold_matrix(
     )
 
 
+# Features that change when one amount changes (the engineered ratios
+# depend on several amounts; age-based features on none).
+FEATURE_INPUTS = {
+    "water_cement_ratio": {"water", "cement"},
+    "scm_fraction": {"blast_furnace_slag", "fly_ash", "cement"},
+}
+
+
+def _dependent_features(ingredient: str) -> list[int]:
+    out = []
+    for k, f in enumerate(FEATURES):
+        if f == ingredient or ingredient in FEATURE_INPUTS.get(f, set()):
+            out.append(k)
+    return out
+
+
 def input_sensitivity(
     candidates: DataFrame,
     draws: DataFrame,
@@ -269,54 +292,61 @@ def input_sensitivity(
 ) -> DataFrame:
     """Change in reliability when one ingredient is scaled by 1 ± perturbation.
 
-    Each row is expanded to the base case plus 2 × ingredients scenarios (a
-    broadcast of a fixed scenario list), engineered features are recomputed
-    from the perturbed amounts, and all scenarios share the same kept draws."""
+    A scenario moves only the features that depend on the ingredient, so its
+    draw mean is the base draw mean plus Σ beta_k·Δz_k over those features.
+    Every scenario is therefore evaluated on the same (row, draw) pair as the
+    base case, with the same draws: one fan-out, one per-row aggregate."""
     ingredients = [i for i in (ingredients or AMOUNTS) if i in candidates.columns]
-    spark = candidates.sparkSession
-    scen_rows = [("base", "none", 0.0)]
+    scenarios = []
     for ing in ingredients:
-        scen_rows.append((ing, "increase", 100.0 * perturbation))
-        scen_rows.append((ing, "decrease", -100.0 * perturbation))
-    scenarios = spark.createDataFrame(
-        scen_rows, "ingredient string, direction string, perturbation_pct double"
-    )
+        scenarios.append((ing, "increase", 1.0 + perturbation, 100.0 * perturbation))
+        scenarios.append((ing, "decrease", 1.0 - perturbation, -100.0 * perturbation))
     rows = candidates.where(complete_features()).select(key, *AMOUNTS, "age")
-    expanded = rows.crossJoin(F.broadcast(scenarios)).withColumns(
-        {
-            a: F.when(
-                F.col("ingredient") == F.lit(a),
-                F.col(a) * (F.lit(1.0) + F.col("perturbation_pct") / F.lit(100.0)),
-            ).otherwise(F.col(a))
-            for a in AMOUNTS
-        }
+    summary, thinned = scoring.scoring_tables(draws, scalers, n_keep, seed)
+    scaling_cols = [f"c_{k}" for k in range(len(FEATURES))] + [f"s_{k}" for k in range(len(FEATURES))]
+    rz = scoring.standardise_for_models(
+        rows, summary.select("model", "model_idx", *scaling_cols, "n_draws", "m_s2"), keep=[key, *AMOUNTS, "age", *scaling_cols]
     )
-    scored = _scenario_scores(expanded, key, draws, scalers, s_min, n_keep, seed)
-    base = scored.where(F.col("ingredient") == "base").select(key, "model", F.col("rel").alias("_base"))
-    changes = (
-        scored.where(F.col("ingredient") != "base")
-        .join(base, [key, "model"])
-        .withColumn("change", F.col("rel") - F.col("_base"))
+    deltas = {}
+    for j, (ing, _, factor, _) in enumerate(scenarios):
+        moved = feature_columns()
+        pert = {a: (F.col(a) * F.lit(factor) if a == ing else F.col(a)) for a in AMOUNTS}
+        new_vals = {a: pert[a] for a in AMOUNTS}
+        new_vals["water_cement_ratio"] = water_cement_ratio(pert["water"], pert["cement"])
+        new_vals["scm_fraction"] = scm_fraction(pert["blast_furnace_slag"], pert["fly_ash"], pert["cement"])
+        for k in _dependent_features(ing):
+            f = FEATURES[k]
+            deltas[f"_d{j}_{k}"] = (new_vals[f] - moved[f]) / F.col(f"s_{k}")
+    rz = rz.withColumns(deltas).drop(*scaling_cols, *AMOUNTS, "age")
+    shifted = {
+        f"_r{j}": (float(s_min), [(k, f"_d{j}_{k}") for k in _dependent_features(ing)])
+        for j, (ing, _, _, _) in enumerate(scenarios)
+    }
+    per_row = scoring.mixture_stats(
+        rz, thinned, keep=[key], exceed={"_r_base": float(s_min)}, shifted_exceed=shifted
     )
-    return changes.groupBy("model", "ingredient", "direction").agg(
-        F.first("perturbation_pct").alias("perturbation_pct"),
-        F.avg("change").alias("mean_change"),
-        F.stddev_pop("change").alias("std_change"),
-        F.max("change").alias("max_change"),
-        F.min("change").alias("min_change"),
-    )
-
-
-def _scenario_scores(expanded, key, draws, scalers, s_min, n_keep, seed):
-    cdraws, summary = scoring.model_summary(draws, scalers)
-    carry = ["ingredient", "direction", "perturbation_pct"]
-    rz = scoring.standardise_for_models(expanded, summary, keep=[key, *carry])
-    thinned = scoring.thin_draws(cdraws, n_keep, seed)
-    fanned = scoring.fan_out(rz, thinned)
-    return fanned.groupBy(key, "model", "ingredient", "direction").agg(
-        F.avg(scoring.exceed_probability(s_min)).alias("rel"),
-        F.any_value("perturbation_pct").alias("perturbation_pct"),
+    change = {j: F.col(f"_r{j}") - F.col("_r_base") for j in range(len(scenarios))}
+    stats = per_row.groupBy("model_idx").agg(
+        *[
+            agg(change[j]).alias(f"_{name}{j}")
+            for j in range(len(scenarios))
+            for name, agg in (("mean", F.avg), ("std", F.stddev_pop), ("max", F.max), ("min", F.min))
+        ]
     )
+    cells = [
+        F.struct(
+            F.lit(ing).alias("ingredient"),
+            F.lit(direction).alias("direction"),
+            F.lit(pct).alias("perturbation_pct"),
+            F.col(f"_mean{j}").alias("mean_change"),
+            F.col(f"_std{j}").alias("std_change"),
+            F.col(f"_max{j}").alias("max_change"),
+            F.col(f"_min{j}").alias("min_change"),
+        )
+        for j, (ing, direction, _, pct) in enumerate(scenarios)
+    ]
+    out = stats.join(F.broadcast(summary.select("model_idx", "model")), "model_idx")
+    return out.select("model", F.explode(F.array(*cells)).alias("_c")).select("model", "_c.*")
 
 
 def sensitivity_matrix(sens: DataFrame, ingredients: list[str] | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Column profiling: missing values, descriptive statistics, correlations,
 outlier fences and the target's shape.
 
-Every statistic is computed by one wide aggregate over the input (partial
-aggregation on each executor, a single small merge), then reshaped into one
-row per column.  Correlations use pairwise-complete rows and are null, not an
+Statistics are computed by one aggregate over the input (partial aggregation
+on each executor, a single small merge), then reshaped into one row per
+column.  Correlations use pairwise-complete rows and are null, not an
 error, for constant columns.
 """
 
@@ -136,30 +136,38 @@ def _pearson(a: Column, b: Column) -> tuple[Column, Column, Column, Column]:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair (diagonal included) in one pass."""
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            r, n, sa, _ = _pearson(F.col(a).cast("double"), F.col(b).cast("double"))
-            if i == j:
-                r = F.when((n >= 2) & (sa > 0), F.lit(1.0))
-            aggs += [r.alias(f"_r{i}_{j}"), n.alias(f"_n{i}_{j}")]
-            pairs.append((i, j))
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        for x, y in {(i, j), (j, i)}:
-            structs.append(
-                F.struct(
-                    F.lit(columns[x]).alias("col_a"),
-                    F.lit(columns[y]).alias("col_b"),
-                    F.col(f"_r{i}_{j}").alias("r"),
-                    F.col(f"_n{i}_{j}").cast("bigint").alias("n"),
-                )
-            )
-    return _explode_structs(row, structs)
+    """Pearson r for every ordered pair (diagonal included).  Each row is
+    expanded to one (pair, a, b) record per unordered pair, then a narrow
+    grouped aggregate (pre-aggregated map-side) gives every pair its own
+    pairwise-complete statistics."""
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    records = []
+    for k, (i, j) in enumerate(pairs):
+        a = F.col(columns[i]).cast("double")
+        b = F.col(columns[j]).cast("double")
+        both = a.isNotNull() & b.isNotNull()
+        records.append(
+            F.struct(F.lit(k).alias("pair"), F.when(both, a).alias("a"), F.when(both, b).alias("b"))
+        )
+    long = df.select(F.explode(F.array(*records)).alias("_r")).select("_r.*")
+    stats = long.groupBy("pair").agg(
+        F.covar_samp("a", "b").alias("_cov"),
+        F.stddev_samp("a").alias("_sa"),
+        F.stddev_samp("b").alias("_sb"),
+        F.count("a").alias("n"),
+    )
+    spark = df.sparkSession
+    index = spark.createDataFrame(
+        [(k, columns[i], columns[j]) for k, (i, j) in enumerate(pairs)], "pair int, col_a string, col_b string"
+    )
+    r = F.when(
+        F.col("col_a") == F.col("col_b"), F.when((F.col("n") >= 2) & (F.col("_sa") > 0), F.lit(1.0))
+    ).otherwise(F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sb")))
+    upper = stats.join(F.broadcast(index), "pair").select("col_a", "col_b", r.alias("r"), F.col("n").cast("bigint"))
+    forward = F.struct(F.col("col_a"), F.col("col_b"), F.col("r"), F.col("n"))
+    mirrored = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("r"), F.col("n"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(forward)).otherwise(F.array(forward, mirrored))
+    return upper.select(F.explode(both).alias("_p")).select("_p.*")
 
 
 def target_correlations(df: DataFrame, features: list[str], target: str) -> DataFrame:

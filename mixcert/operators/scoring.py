@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from mixcert.functions.features import FEATURES, feature_columns
 from mixcert.functions.normal import normal_cdf, normal_pdf, np_normal_ppf
 from mixcert.functions.randomness import keyed_hash, keyed_normal
+from mixcert.session import freeze
 
 N_FEATURES = len(FEATURES)
 B = [f"b_{k}" for k in range(N_FEATURES)]
@@ -63,26 +64,56 @@ def canonical_draws(draws: DataFrame, scaling: DataFrame) -> DataFrame:
     return d.select("model", "chain", "draw", "alpha", "sigma", *[v.alias(k) for k, v in cols.items()])
 
 
+MOMENT_NAMES = ["alpha"] + B
+MOMENT_PAIRS = [(a, b) for i, a in enumerate(MOMENT_NAMES) for b in MOMENT_NAMES[i:]]
+
+
 def draw_moments(cdraws: DataFrame) -> DataFrame:
     """Per model: number of draws, means of alpha and b_k, their population
-    covariances and the mean of sigma²."""
-    names = ["alpha"] + B
-    aggs = [
+    covariances (cv_<a>_<b>) and the mean of sigma².
+
+    Two passes keep it exact and narrow: means first, then the average of
+    centred products, one (model, pair) group per covariance instead of one
+    very wide aggregate."""
+    means = cdraws.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_draws"),
         F.avg(F.col("sigma") * F.col("sigma")).alias("m_s2"),
-    ]
-    aggs += [F.avg(n).alias(f"m_{n}") for n in names]
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            aggs.append(F.covar_pop(a, b).alias(f"cv_{a}_{b}"))
-    return cdraws.groupBy("model").agg(*aggs)
+        *[F.avg(n).alias(f"m_{n}") for n in MOMENT_NAMES],
+    )
+    centred = cdraws.join(F.broadcast(means), "model").select(
+        "model", *[(F.col(n) - F.col(f"m_{n}")).alias(n) for n in MOMENT_NAMES]
+    )
+    products = centred.select(
+        "model",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(k).alias("k"), (F.col(a) * F.col(b)).alias("p"))
+                    for k, (a, b) in enumerate(MOMENT_PAIRS)
+                ]
+            )
+        ).alias("_s"),
+    ).select("model", "_s.k", "_s.p")
+    cov = (
+        products.groupBy("model", "k")
+        .agg(F.avg("p").alias("c"))
+        .groupBy("model")
+        .agg(F.array_sort(F.collect_list(F.struct("k", "c"))).alias("_cv"))
+    )
+    return means.join(cov, "model").select(
+        *means.columns,
+        *[F.col("_cv")[k]["c"].alias(f"cv_{a}_{b}") for k, (a, b) in enumerate(MOMENT_PAIRS)],
+    )
 
 
 def model_summary(draws: DataFrame, scalers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(canonical draws, one summary row per model with scaling and moments)."""
     scaling = model_scaling(scalers)
     cdraws = canonical_draws(draws, scaling)
-    summary = scaling.join(draw_moments(cdraws), "model")
+    # A small integer per model keeps the per-(row, draw) aggregation keys narrow.
+    summary = scaling.join(draw_moments(cdraws), "model").withColumn(
+        "model_idx", F.dense_rank().over(Window.orderBy("model")).cast("int")
+    )
     return cdraws, summary
 
 
@@ -92,7 +123,7 @@ def standardise_for_models(rows: DataFrame, summary: DataFrame, keep: list[str])
     ``rows`` must carry the seven amounts and age; the summary has one row per
     model, so the broadcast is bounded by the number of saved models."""
     feats = feature_columns()
-    sel = [*keep, "model", *[c for c in summary.columns if c.startswith(("m_", "cv_")) or c == "n_draws"]]
+    sel = [*keep, "model", "model_idx", *[c for c in summary.columns if c.startswith(("m_", "cv_")) or c == "n_draws"]]
     joined = rows.crossJoin(F.broadcast(summary))
     zcols = {
         f"z_{k}": (feats[f] - F.col(f"c_{k}")) / F.col(f"s_{k}") for k, f in enumerate(FEATURES)
@@ -127,6 +158,131 @@ def with_predictive_moments(rows_z: DataFrame) -> DataFrame:
     return out.withColumn("pred_std", F.sqrt(F.col("mean_var") + F.col("m_s2")))
 
 
+def per_row(
+    fanned: DataFrame,
+    key: str | list[str],
+    aggs: list[Column],
+    carry: list[str] | None = None,
+    names: DataFrame | None = None,
+) -> DataFrame:
+    """Aggregate the fan-out per (key, model) on integer keys; constant per-row
+    columns are carried with ``any_value`` and the model name is joined back
+    from ``names`` (one row per model) after the aggregation."""
+    keys = [key] if isinstance(key, str) else list(key)
+    carried = [F.any_value(c).alias(c) for c in (carry or [])]
+    out = fanned.groupBy(*keys, "model_idx").agg(*aggs, *carried)
+    if names is not None:
+        out = out.join(F.broadcast(names.select("model_idx", "model")), "model_idx")
+    return out
+
+
+def _summary_schema():
+    from pyspark.sql import types as T
+
+    fields = [T.StructField("model", T.StringType()), T.StructField("kind", T.StringType())]
+    fields += [T.StructField("draw_index", T.IntegerType()), T.StructField("chain", T.IntegerType())]
+    fields += [T.StructField("draw", T.IntegerType()), T.StructField("alpha", T.DoubleType())]
+    fields += [T.StructField("sigma", T.DoubleType())]
+    fields += [T.StructField(b, T.DoubleType()) for b in B]
+    fields += [T.StructField("n_draws", T.LongType()), T.StructField("m_s2", T.DoubleType())]
+    fields += [T.StructField(f"m_{n}", T.DoubleType()) for n in MOMENT_NAMES]
+    fields += [T.StructField(f"cv_{a}_{b}", T.DoubleType()) for a, b in MOMENT_PAIRS]
+    for k in range(N_FEATURES):
+        fields += [
+            T.StructField(f"pos_{k}", T.IntegerType()),
+            T.StructField(f"c_{k}", T.DoubleType()),
+            T.StructField(f"s_{k}", T.DoubleType()),
+        ]
+    return T.StructType(fields)
+
+
+def _summarise_model(n_keep: int | None):
+    import numpy as np
+    import pandas as pd
+
+    schema = _summary_schema()
+    names = [f.name for f in schema.fields]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        model = pdf["model"].iloc[0]
+        scal = pdf["_scalers"].iloc[0]
+        pos = {r["feature"]: (int(r["position"]), float(r["center"]), float(r["scale"])) for r in scal}
+        beta = np.stack(pdf["beta"].to_numpy())
+        Bm = np.zeros((len(pdf), N_FEATURES))
+        row = {n: None for n in names}
+        for k, f in enumerate(FEATURES):
+            p, c, sc = pos.get(f, (None, 0.0, 1.0))
+            if p is not None:
+                Bm[:, k] = beta[:, p]
+            row[f"pos_{k}"], row[f"c_{k}"], row[f"s_{k}"] = p, c, sc
+        alpha = pdf["alpha"].to_numpy(dtype=float)
+        sigma = pdf["sigma"].to_numpy(dtype=float)
+        X = np.column_stack([alpha, Bm])
+        mean = X.mean(axis=0)
+        cov = (X - mean).T @ (X - mean) / len(X)
+        row.update(model=model, kind="summary", n_draws=len(X), m_s2=float(np.mean(sigma * sigma)))
+        for i, n in enumerate(MOMENT_NAMES):
+            row[f"m_{n}"] = float(mean[i])
+        idx = {n: i for i, n in enumerate(MOMENT_NAMES)}
+        for a, b in MOMENT_PAIRS:
+            row[f"cv_{a}_{b}"] = float(cov[idx[a], idx[b]])
+        out = [row]
+        if n_keep:
+            order = np.lexsort((pdf["draw"].to_numpy(), pdf["chain"].to_numpy(), pdf["_h"].to_numpy()))[:n_keep]
+            for rank, i in enumerate(order):
+                d = {n: None for n in names}
+                d.update(model=model, kind="draw", draw_index=rank, chain=int(pdf["chain"].iloc[i]),
+                         draw=int(pdf["draw"].iloc[i]), alpha=float(alpha[i]), sigma=float(sigma[i]))
+                for k in range(N_FEATURES):
+                    d[f"b_{k}"] = float(Bm[i, k])
+                out.append(d)
+        return pd.DataFrame(out, columns=names)
+
+    return run, schema
+
+
+def scoring_tables(
+    draws: DataFrame, scalers: DataFrame, n_keep: int | None = 1000, seed: int = 42
+) -> tuple[DataFrame, DataFrame | None]:
+    """(summary, kept draws) of every saved model, computed in one pass and
+    written once to the checkpoint folder.
+
+    * summary: one row per model with the scaler (pos_k, c_k, s_k), the mean
+      and population covariance of (alpha, b_k) over all draws and the mean
+      sigma²;
+    * kept draws: at most ``n_keep`` joint draws per model, chosen without
+      replacement by the smallest keyed hash of (model, chain, draw) and
+      numbered draw_index 0.. in that order.
+
+    A saved posterior is bounded by its sampler run, so one model's draws are
+    summarised in one task; the table grows with models, not with data."""
+    from mixcert.session import ship_package
+
+    spark = draws.sparkSession
+    ship_package(spark)
+    packed = scalers.groupBy("model").agg(
+        F.collect_list(F.struct("position", "feature", "center", "scale")).alias("_scalers")
+    )
+    hashed = draws.withColumn("_h", keyed_hash(seed, "thin", F.col("model"), F.col("chain"), F.col("draw")))
+    work = hashed.join(F.broadcast(packed), "model").select(
+        "model", "chain", "draw", "alpha", "beta", "sigma", "_h", "_scalers"
+    )
+    run, schema = _summarise_model(n_keep)
+    frozen = freeze(work.groupBy("model").applyInPandas(run, schema))
+    names = frozen.where(F.col("kind") == "summary").select("model").withColumn(
+        "model_idx", F.dense_rank().over(Window.orderBy("model")).cast("int")
+    )
+    names = freeze(names)
+    summary = frozen.where(F.col("kind") == "summary").join(F.broadcast(names), "model")
+    summary = summary.drop("kind", "draw_index", "chain", "draw", "alpha", "sigma", *B)
+    thinned = None
+    if n_keep:
+        thinned = frozen.where(F.col("kind") == "draw").join(F.broadcast(names), "model").select(
+            "model", "model_idx", "draw_index", "chain", "draw", "alpha", "sigma", *B
+        )
+    return summary, thinned
+
+
 def thin_draws(draws: DataFrame, n_keep: int = 1000, seed: int = 42) -> DataFrame:
     """Per model keep ``n_keep`` joint draws chosen without replacement by a
     keyed hash of (model, chain, draw), or all when there are no more; they are
@@ -151,10 +307,10 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_DRAWS) -> Dat
 def fan_out(rows_z: DataFrame, thinned_cdraws: DataFrame) -> DataFrame:
     """rows × kept draws of their model, with mu and sigma per pair."""
     d = thinned_cdraws.select(
-        "model", "draw_index", F.col("alpha").alias("_a"), F.col("sigma").alias("_sigma"),
+        "model_idx", "draw_index", F.col("alpha").alias("_a"), F.col("sigma").alias("_sigma"),
         *[F.col(b).alias("_" + b) for b in B],
     )
-    joined = rows_z.join(checked_broadcast(d), "model")
+    joined = rows_z.join(checked_broadcast(d), "model_idx")
     mu = F.col("_a")
     for k in range(N_FEATURES):
         mu = mu + F.col(f"_b_{k}") * F.col(f"z_{k}")
@@ -192,6 +348,7 @@ def quantile_aggs(levels: list[float], start_cols: dict[float, str]) -> list[Col
     return aggs
 
 
+
 def newton_quantiles(df: DataFrame, levels: list[float], start_cols: dict[float, str], names: list[str]) -> DataFrame:
     """Apply the Newton step and force the quantiles to be non-decreasing."""
     out = df
@@ -208,3 +365,115 @@ def predictive_draw_values(fanned: DataFrame, key: str, seed: int = 42) -> Colum
     """mu_d + sigma_d · e with e a keyed standard normal per (model, row, draw)."""
     e = keyed_normal(seed, "predictive", F.col("model"), F.col(key), F.col("draw_index"))
     return F.col("_mu") + F.col("_sigma") * e
+
+
+# ---------------------------------------------------------------------------
+# Vectorised mixture statistics.
+#
+# Per (row, model) the predictive distribution is the mixture over kept draws
+# of N(mu_d, sigma_d²).  Joining rows with draws and aggregating builds and
+# hashes one Spark row per (row, draw) pair; here each task instead multiplies
+# a batch of standardised rows by the model's draw matrix (BLAS) and reduces
+# over draws in NumPy.  Rows stay where Spark partitioned them: no shuffle, and
+# one output row per input row.  The draw matrix is bounded by n_keep × models.
+
+ROW_CHUNK = 2048
+
+
+def _draw_matrix(thinned: DataFrame) -> dict[int, tuple]:
+    """Kept draws per model index as NumPy arrays (alpha, B, sigma)."""
+    import numpy as np
+
+    n = thinned.count()
+    if n > MAX_BROADCAST_DRAWS:
+        raise ValueError(f"{n} kept draws exceed the broadcast bound {MAX_BROADCAST_DRAWS}")
+    rows = thinned.select("model_idx", "draw_index", "alpha", "sigma", *B).orderBy("model_idx", "draw_index").collect()
+    out: dict[int, list] = {}
+    for r in rows:
+        out.setdefault(int(r["model_idx"]), []).append(r)
+    mats = {}
+    for m, rs in out.items():
+        alpha = np.array([r["alpha"] for r in rs], dtype=float)
+        sigma = np.array([r["sigma"] for r in rs], dtype=float)
+        Bm = np.array([[r[b] for b in B] for r in rs], dtype=float)
+        mats[m] = (alpha, Bm, sigma)
+    return mats
+
+
+def mixture_stats(
+    rows_z: DataFrame,
+    thinned: DataFrame,
+    keep: list[str],
+    exceed: dict[str, float] | None = None,
+    below: dict[str, str] | None = None,
+    density: dict[str, str] | None = None,
+    shifted_exceed: dict[str, tuple[float, list[tuple[int, str]]]] | None = None,
+) -> DataFrame:
+    """One row per input (row, model) with ``keep`` columns and, averaged over
+    the model's kept draws:
+
+    * ``exceed[name] = t``: P(strength ≥ t);
+    * ``below[name] = col``: P(strength ≤ row[col]);
+    * ``density[name] = col``: predictive density at row[col];
+    * ``shifted_exceed[name] = (t, [(k, col)])``: P(strength ≥ t) when each
+      draw's mean moves by Σ b_k·row[col].
+
+    Rows with a null feature get null statistics."""
+    import numpy as np
+    import pandas as pd
+
+    from mixcert.functions.normal import np_normal_cdf, np_normal_pdf
+    from pyspark.sql import types as T
+    from mixcert.session import ship_package
+
+    exceed = exceed or {}
+    below = below or {}
+    density = density or {}
+    shifted_exceed = shifted_exceed or {}
+    spark = rows_z.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(_draw_matrix(thinned))
+    value_cols = sorted(set(below.values()) | set(density.values()))
+    shift_cols = sorted({c for _, terms in shifted_exceed.values() for _, c in terms})
+    inputs = list(dict.fromkeys([*keep, "model_idx", *Z, *value_cols, *shift_cols]))
+    stats = list(exceed) + list(below) + list(density) + list(shifted_exceed)
+    schema = T.StructType(
+        [rows_z.schema[c] for c in dict.fromkeys([*keep, "model_idx"])]
+        + [T.StructField(s, T.DoubleType()) for s in stats]
+    )
+
+    def kernel(batches):
+        mats = shared.value
+        for pdf in batches:
+            out = {s: np.full(len(pdf), np.nan) for s in stats}
+            midx = pdf["model_idx"].to_numpy()
+            for m in np.unique(midx):
+                alpha, Bm, sigma = mats[int(m)]
+                sel = np.flatnonzero(midx == m)
+                for start in range(0, len(sel), ROW_CHUNK):
+                    rows = sel[start : start + ROW_CHUNK]
+                    Zb = pdf[Z].to_numpy(dtype=float)[rows]
+                    ok = ~np.isnan(Zb).any(axis=1)
+                    if not ok.any():
+                        continue
+                    r_ok = rows[ok]
+                    mu = alpha[None, :] + Zb[ok] @ Bm.T
+                    for name, t in exceed.items():
+                        out[name][r_ok] = np_normal_cdf((mu - t) / sigma).mean(axis=1)
+                    for name, col in below.items():
+                        v = pdf[col].to_numpy(dtype=float)[r_ok][:, None]
+                        out[name][r_ok] = np_normal_cdf((v - mu) / sigma).mean(axis=1)
+                    for name, col in density.items():
+                        v = pdf[col].to_numpy(dtype=float)[r_ok][:, None]
+                        out[name][r_ok] = (np_normal_pdf((v - mu) / sigma) / sigma).mean(axis=1)
+                    for name, (t, terms) in shifted_exceed.items():
+                        shift = np.zeros((len(r_ok), 1))
+                        for k, col in terms:
+                            shift = shift + pdf[col].to_numpy(dtype=float)[r_ok][:, None] * Bm[None, :, k]
+                        out[name][r_ok] = np_normal_cdf((mu + shift - t) / sigma).mean(axis=1)
+            res = pdf[list(dict.fromkeys([*keep, "model_idx"]))].copy()
+            for s in stats:
+                res[s] = pd.Series(out[s], dtype="Float64")
+            yield res
+
+    return rows_z.select(*inputs).mapInPandas(kernel, schema)

@@ -19,14 +19,19 @@ SEED = 42
 
 
 def scored_labelled(
-    spark: SparkSession, data_dir: str, extra: list[str] | None = None, models: tuple[DataFrame, DataFrame] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    extra: list[str] | None = None,
+    models: tuple[DataFrame, DataFrame] | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """(model, test_id, y_true, pred_mean, pred_std, z_*, …) for every labelled
     current test, from the exact draw moments (no per-draw work)."""
     extra = list(extra or [])
-    draws, scalers = models or inputs.saved_model(spark, data_dir)
+    if summary is None:
+        draws, scalers = models or inputs.saved_model(spark, data_dir)
+        summary, _ = scoring.scoring_tables(draws, scalers, None)
     lab = inputs.labelled(spark, data_dir, extra=extra, spread=True)
-    _, summary = scoring.model_summary(draws, scalers)
     keep = list(dict.fromkeys(["test_id", TARGET, *extra]))
     rz = scoring.standardise_for_models(lab, summary, keep=keep)
     return scoring.with_predictive_moments(rz).withColumnRenamed(TARGET, "y_true")
@@ -72,12 +77,9 @@ def metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def pit_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """u = F(y) under each model's predictive mixture (kept draws)."""
     draws, scalers = inputs.saved_model(spark, data_dir)
-    s = scored_labelled(spark, data_dir, models=(draws, scalers))
-    cdraws, _ = scoring.model_summary(draws, scalers)
-    fanned = scoring.fan_out(s, scoring.thin_draws(cdraws, N_KEEP, SEED))
-    return fanned.groupBy("test_id", "model").agg(
-        F.avg(scoring.below_probability(F.col("y_true"))).alias("pit")
-    )
+    summary, thinned = scoring.scoring_tables(draws, scalers, N_KEEP, SEED)
+    s = scored_labelled(spark, data_dir, summary=summary)
+    return scoring.mixture_stats(s, thinned, keep=["test_id", "model"], below={"pit": "y_true"})
 
 
 def interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,29 +185,38 @@ def thin_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.thin_draws(draws, N_KEEP, SEED).select("model", "chain", "draw", "alpha", "beta", "sigma")
 
 
-def _candidate_fan(spark: SparkSession, data_dir: str, start_levels: list[float] | None = None) -> DataFrame:
+def _candidate_scores(spark: SparkSession, data_dir: str):
+    """Complete distinct candidates × models with exact moments, and the kept draws."""
     draws, scalers = inputs.saved_model(spark, data_dir)
     cands = inputs.candidates(spark, data_dir).where(decision.complete_features())
-    cdraws, summary = scoring.model_summary(draws, scalers)
+    summary, thinned = scoring.scoring_tables(draws, scalers, N_KEEP, SEED)
     rz = scoring.with_predictive_moments(scoring.standardise_for_models(cands, summary, keep=["candidate_id"]))
-    for i, p in enumerate(start_levels or []):
-        rz = rz.withColumn(f"_q0_{i}", scoring.quantile_start(p))
-    return scoring.fan_out(rz, scoring.thin_draws(cdraws, N_KEEP, SEED))
+    return rz, thinned
 
 
 def blr_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictive draws: every complete candidate under each kept draw."""
-    fanned = _candidate_fan(spark, data_dir)
+    rz, thinned = _candidate_scores(spark, data_dir)
+    fanned = scoring.fan_out(rz, thinned)
     return fanned.select(
         "model", "candidate_id", "draw_index", scoring.predictive_draw_values(fanned, "candidate_id", SEED).alias("value")
     )
 
 
-def quantile_table(fanned: DataFrame, key: str, levels: list[float], names: list[str], carry: list[str]) -> DataFrame:
+def quantile_table(
+    rows_z: DataFrame, thinned: DataFrame, key: str, levels: list[float], names: list[str], carry: list[str]
+) -> DataFrame:
+    """Mixture quantiles: one Newton step from the normal approximation, with
+    the mixture CDF and density evaluated over the kept draws."""
     starts = {p: f"_q0_{i}" for i, p in enumerate(levels)}
-    agg = fanned.groupBy(key, "model").agg(
-        *scoring.quantile_aggs(levels, starts),
-        *[F.any_value(c).alias(c) for c in carry + list(starts.values())],
+    for i, p in enumerate(levels):
+        rows_z = rows_z.withColumn(starts[p], scoring.quantile_start(p))
+    agg = scoring.mixture_stats(
+        rows_z,
+        thinned,
+        keep=[key, "model", *carry, *starts.values()],
+        below={f"_cdf{i}": starts[p] for i, p in enumerate(levels)},
+        density={f"_pdf{i}": starts[p] for i, p in enumerate(levels)},
     )
     return scoring.newton_quantiles(agg, levels, starts, names)
 
@@ -214,8 +225,8 @@ def predictive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixture mean and sd (exact) and five quantiles (one Newton step from the
     normal approximation on the mixture CDF over kept draws)."""
     names = ["q025", "q25", "q50", "q75", "q975"]
-    fanned = _candidate_fan(spark, data_dir, QUANTILE_LEVELS)
-    out = quantile_table(fanned, "candidate_id", QUANTILE_LEVELS, names, ["pred_mean", "pred_std"])
+    rz, thinned = _candidate_scores(spark, data_dir)
+    out = quantile_table(rz, thinned, "candidate_id", QUANTILE_LEVELS, names, ["pred_mean", "pred_std"])
     return out.select(
         "model", "candidate_id", F.col("pred_mean").alias("mean"), F.col("pred_std").alias("std"), *names
     )
@@ -226,12 +237,9 @@ def predictive_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = [0.025, 0.25, 0.75, 0.975]
     names = ["lo95", "lo50", "hi50", "hi95"]
     draws, scalers = inputs.saved_model(spark, data_dir)
-    s = scored_labelled(spark, data_dir, models=(draws, scalers))
-    for i, p in enumerate(levels):
-        s = s.withColumn(f"_q0_{i}", scoring.quantile_start(p))
-    cdraws, _ = scoring.model_summary(draws, scalers)
-    fanned = scoring.fan_out(s, scoring.thin_draws(cdraws, N_KEEP, SEED))
-    q = quantile_table(fanned, "test_id", levels, names, ["pred_mean", "y_true"])
+    summary, thinned = scoring.scoring_tables(draws, scalers, N_KEEP, SEED)
+    s = scored_labelled(spark, data_dir, summary=summary)
+    q = quantile_table(s, thinned, "test_id", levels, names, ["pred_mean", "y_true"])
     ranked = global_row_number(q, ["y_true", "test_id"], ["model"], out_col="idx")
     return ranked.select("model", "test_id", "idx", "y_true", "pred_mean", "lo50", "hi50", "lo95", "hi95")
 
@@ -240,14 +248,14 @@ def ppc_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin densities per model of the truths, of the first 50 predictive
     replicates (all rows) and of each row's mean predictive draw."""
     draws, scalers = inputs.saved_model(spark, data_dir)
-    s = scored_labelled(spark, data_dir, models=(draws, scalers))
-    cdraws, _ = scoring.model_summary(draws, scalers)
-    fanned = scoring.fan_out(s, scoring.thin_draws(cdraws, N_KEEP, SEED))
+    summary, thinned = scoring.scoring_tables(draws, scalers, N_KEEP, SEED)
+    s = scored_labelled(spark, data_dir, summary=summary)
+    fanned = scoring.fan_out(s, thinned)
     fanned = fanned.withColumn("_value", scoring.predictive_draw_values(fanned, "test_id", SEED))
     replicates = fanned.where(F.col("draw_index") < 50).select(
         "model", F.lit("replicates").alias("series"), F.col("_value").alias("value")
     )
-    mean_draw = fanned.groupBy("test_id", "model").agg(F.avg("_value").alias("value")).select(
+    mean_draw = scoring.per_row(fanned, "test_id", [F.avg("_value").alias("value")], names=summary).select(
         "model", F.lit("mean_draw").alias("series"), "value"
     )
     observed = s.select("model", F.lit("observed").alias("series"), F.col("y_true").alias("value"))

@@ -53,10 +53,15 @@ def fanout_partitions(spark: SparkSession, factor: int = 4) -> int:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage,
-    so later actions see the same rows even if a task is re-run elsewhere."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a table in the shared checkpoint folder and read
+    it back: one job computes it, later actions (and re-run tasks) see exactly
+    the same rows, and the lineage is cut."""
+    import uuid
+
+    spark = df.sparkSession
+    path = checkpoint_dir(spark).rstrip("/") + "/frozen/" + uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED_CONF = "mixcert.package.shipped"
