@@ -147,7 +147,8 @@ def predictive_variance_of_mean() -> Column:
         for k in range(j, N_FEATURES):
             factor = 1.0 if j == k else 2.0
             total = total + F.lit(factor) * F.col(f"cv_b_{j}_b_{k}") * F.col(f"z_{j}") * F.col(f"z_{k}")
-    return F.greatest(total, F.lit(0.0))
+    # Null-preserving clamp of rounding below zero (greatest() skips nulls).
+    return F.when(total < 0, F.lit(0.0)).otherwise(total)
 
 
 def with_predictive_moments(rows_z: DataFrame) -> DataFrame:
