@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcert.functions.features import AMOUNTS
+from mixcert.session import broadcast_if_small, freeze
 
 MICROS_PER_DAY = 86_400_000_000
+MAX_PRICE_INTERVALS = 1_000_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -63,14 +65,16 @@ def regional_cost(
             F.array(*[F.struct(F.lit(a).alias("ingredient"), F.col(a).alias("amount")) for a in amounts])
         ).alias("_a"),
     ).select(key, "region", "region_key", "_day", "_a.ingredient", "_a.amount")
-    iv = price_intervals(prices)
+    # A price list is small; it is materialised once and broadcast only after
+    # its size is checked.
+    iv = freeze(price_intervals(prices))
     cond = (
         (long["region_key"] == iv["region_key"])
         & (long["ingredient"] == iv["ingredient"])
         & (iv["valid_from"] <= long["_day"])
         & (iv["valid_to"].isNull() | (long["_day"] < iv["valid_to"]))
     )
-    priced = long.join(iv.hint("broadcast"), cond, "left").select(
+    priced = long.join(broadcast_if_small(iv, MAX_PRICE_INTERVALS), cond, "left").select(
         long[key], long["region"], long["ingredient"], long["amount"], iv["unit_cost"]
     )
     per_row = priced.groupBy(key).agg(

@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from mixcert.functions.features import FEATURES, feature_columns
 from mixcert.functions.normal import normal_cdf, normal_pdf, np_normal_ppf
 from mixcert.functions.randomness import keyed_hash, keyed_normal
-from mixcert.session import freeze
+from mixcert.session import broadcast_if_small, freeze
 
 N_FEATURES = len(FEATURES)
 B = [f"b_{k}" for k in range(N_FEATURES)]
 Z = [f"z_{k}" for k in range(N_FEATURES)]
 # Largest draws table the scorer ships to every task.
 MAX_BROADCAST_DRAWS = 2_000_000
+# Largest number of saved models whose summaries are shipped to every task.
+MAX_BROADCAST_MODELS = 100_000
 
 
 def model_scaling(scalers: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def standardise_for_models(rows: DataFrame, summary: DataFrame, keep: list[str])
     model, so the broadcast is bounded by the number of saved models."""
     feats = feature_columns()
     sel = [*keep, "model", "model_idx", *[c for c in summary.columns if c.startswith(("m_", "cv_")) or c == "n_draws"]]
-    joined = rows.crossJoin(F.broadcast(summary))
+    joined = rows.crossJoin(broadcast_if_small(summary, MAX_BROADCAST_MODELS))
     zcols = {
         f"z_{k}": (feats[f] - F.col(f"c_{k}")) / F.col(f"s_{k}") for k, f in enumerate(FEATURES)
     }
@@ -301,8 +303,7 @@ def thin_draws(draws: DataFrame, n_keep: int = 1000, seed: int = 42) -> DataFram
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_DRAWS) -> DataFrame:
     """Broadcast hint only after counting the rows; beyond the bound the join
     is left to the planner (a shuffle join)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return broadcast_if_small(df, max_rows)
 
 
 def fan_out(rows_z: DataFrame, thinned_cdraws: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def fanout_partitions(spark: SparkSession, factor: int = 4) -> int:
     return max(spark.sparkContext.defaultParallelism * factor, shuffle)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast hint only after counting the rows (run this on small,
+    already materialised tables); beyond the bound the join strategy is left
+    to the planner."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder and read
     it back: one job computes it, later actions (and re-run tasks) see exactly
