@@ -396,3 +396,17 @@ SELECT 'scaled' AS stage, feature, bin::INTEGER AS bin, slo + bin * ((shi - slo)
        slo + (bin + 1) * ((shi - slo) / 30.0) AS upper, count
 FROM hist JOIN sst3 USING (feature)"""
 )
+
+PROFILE_REPORT_SQL = (
+    "SELECT 'missing' AS section, item, value FROM ("
+    + inputs.CURRENT_TESTS_CTE
+    + ", nulls AS ("
+    + _union([f"SELECT '{c}' AS item, count_if({c} IS NULL)::DOUBLE AS value FROM cur" for c in _OBS])
+    + ") SELECT item, value FROM nulls UNION ALL SELECT 'total', sum(value) FROM nulls)"
+    + "\nUNION ALL\nSELECT 'target_correlation', feature, r FROM (" + TARGET_CORRELATIONS_SQL + ")"
+    + "\nUNION ALL\nSELECT 'transform_gain', column_name, gain FROM (" + TRANSFORM_GAIN_SQL + ")"
+    + "\nUNION ALL\nSELECT 'outliers', column_name, pct_outliers FROM (" + IQR_OUTLIERS_SQL + ") WHERE n_outliers > 0"
+    + "\nUNION ALL\nSELECT 'target', item, value FROM (SELECT * FROM ("
+    + TARGET_PROFILE_SQL
+    + ") UNPIVOT INCLUDE NULLS (value FOR item IN (n, min, max, mean, std, skewness)))"
+)
