@@ -102,3 +102,24 @@ def test_trust_checks(spark, small_dir):
     ok = want.notna()
     np.testing.assert_allclose(got[ok[ok].index], want[ok], rtol=1e-6)
     assert not mh.set_index("candidate_id").in_region[~ok].astype(bool).any()
+
+
+def test_positional_reader_rejects_a_wrong_column_count(spark, tmp_path):
+    import pytest
+
+    from mixcert.sources.observations import read_positional
+
+    # Made-up observation rows; the second file lacks the strength column.
+    good = tmp_path / "good.csv"
+    good.write_text(
+        "c,s,a,w,sp,ca,fa,age,y\n266,114,0,228,0,932,670,365,41.05\n266,114,0,228,0,932,670,365,41.05\n"
+        "540,0,0,162,2.5,1040,676,28,79.99\n"
+    )
+    df = read_positional(spark, str(good)).toPandas()
+    assert list(df.columns)[1:] == ["cement", "blast_furnace_slag", "fly_ash", "water", "superplasticizer",
+                                    "coarse_aggregate", "fine_aggregate", "age", "compressive_strength"]
+    assert len(df) == 3 and df.row_id.is_unique
+    bad = tmp_path / "bad.csv"
+    bad.write_text("c,s,a,w,sp,ca,fa,age\n266,114,0,228,0,932,670,365\n")
+    with pytest.raises(ValueError):
+        read_positional(spark, str(bad))
