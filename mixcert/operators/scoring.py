@@ -1,18 +1,20 @@
 """Scoring rows with a saved Bayesian linear model.
 
-Two paths, chosen by what each statistic needs:
-
-* **Moments (no fan-out).**  The predictive distribution of a row is the equal
-  mixture over draws d of N(mu_d, sigma_d²) with mu_d = alpha_d + beta_dᵀz.
-  Its mean and variance are exact functions of the mean and population
-  covariance of (alpha, beta) over draws and of the mean sigma²: one small
-  aggregate over the draws, then a quadratic form per row as a Column.
-* **Fan-out.**  Reliability P(strength ≥ s), the PIT value F(y) and mixture
-  quantiles need every draw: rows are joined with a broadcast table of at most
-  ``n_keep`` thinned draws per model and the normal CDF is averaged over draws
-  (Rao–Blackwellised, so no sampling noise is added).  Rows are
-  hash-partitioned on their key first, so the per-row aggregate after the
-  fan-out needs no further shuffle.
+Three paths, chosen by what each statistic needs:
+
+* **Moments (no per-draw work).**  The predictive distribution of a row is the
+  equal mixture over draws d of N(mu_d, sigma_d²) with mu_d = alpha_d +
+  beta_dᵀz.  Its mean and variance are exact functions of the mean and
+  population covariance of (alpha, beta) over all draws and of the mean
+  sigma²: a one-row-per-model summary, then a quadratic form per row as a
+  Column.
+* **Mixture statistics.**  Reliability P(strength ≥ s), the PIT value F(y)
+  and the CDF and density at quantile starting points need every kept draw:
+  a batch kernel multiplies each batch of rows by the model's draw matrix and
+  averages the normal CDF over draws (Rao–Blackwellised, no sampling noise),
+  one output row per input row, no shuffle.
+* **Explicit draws.**  Jobs whose output is one row per (row, draw) join the
+  rows with the broadcast kept draws.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcert.functions.features import FEATURES, feature_columns
-from mixcert.functions.normal import normal_cdf, normal_pdf, np_normal_ppf
+from mixcert.functions.normal import np_normal_ppf
 from mixcert.functions.randomness import keyed_hash, keyed_normal
 from mixcert.session import broadcast_if_small, freeze
 
@@ -34,91 +36,10 @@ MAX_BROADCAST_DRAWS = 2_000_000
 MAX_BROADCAST_MODELS = 100_000
 
 
-def model_scaling(scalers: DataFrame) -> DataFrame:
-    """One row per model with position, center and scale of every known
-    feature (features a model does not use get weight 0, center 0, scale 1)."""
-    aggs = []
-    for k, f in enumerate(FEATURES):
-        hit = F.col("feature") == f
-        aggs += [
-            F.max(F.when(hit, F.col("position"))).alias(f"pos_{k}"),
-            F.max(F.when(hit, F.col("center"))).alias(f"c_{k}"),
-            F.max(F.when(hit, F.col("scale"))).alias(f"s_{k}"),
-        ]
-    out = scalers.groupBy("model").agg(*aggs)
-    return out.withColumns(
-        {
-            **{f"c_{k}": F.coalesce(F.col(f"c_{k}"), F.lit(0.0)) for k in range(N_FEATURES)},
-            **{f"s_{k}": F.coalesce(F.col(f"s_{k}"), F.lit(1.0)) for k in range(N_FEATURES)},
-        }
-    )
-
-
-def canonical_draws(draws: DataFrame, scaling: DataFrame) -> DataFrame:
-    """Draws with beta re-indexed to the known feature order as b_0..b_10."""
-    d = draws.join(F.broadcast(scaling), "model")
-    cols = {
-        f"b_{k}": F.when(F.col(f"pos_{k}").isNull(), F.lit(0.0)).otherwise(
-            F.element_at(F.col("beta"), F.col(f"pos_{k}") + 1)
-        )
-        for k in range(N_FEATURES)
-    }
-    return d.select("model", "chain", "draw", "alpha", "sigma", *[v.alias(k) for k, v in cols.items()])
-
-
 MOMENT_NAMES = ["alpha"] + B
 MOMENT_PAIRS = [(a, b) for i, a in enumerate(MOMENT_NAMES) for b in MOMENT_NAMES[i:]]
 
 
-def draw_moments(cdraws: DataFrame) -> DataFrame:
-    """Per model: number of draws, means of alpha and b_k, their population
-    covariances (cv_<a>_<b>) and the mean of sigma².
-
-    Two passes keep it exact and narrow: means first, then the average of
-    centred products, one (model, pair) group per covariance instead of one
-    very wide aggregate."""
-    means = cdraws.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n_draws"),
-        F.avg(F.col("sigma") * F.col("sigma")).alias("m_s2"),
-        *[F.avg(n).alias(f"m_{n}") for n in MOMENT_NAMES],
-    )
-    centred = cdraws.join(F.broadcast(means), "model").select(
-        "model", *[(F.col(n) - F.col(f"m_{n}")).alias(n) for n in MOMENT_NAMES]
-    )
-    products = centred.select(
-        "model",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(k).alias("k"), (F.col(a) * F.col(b)).alias("p"))
-                    for k, (a, b) in enumerate(MOMENT_PAIRS)
-                ]
-            )
-        ).alias("_s"),
-    ).select("model", "_s.k", "_s.p")
-    cov = (
-        products.groupBy("model", "k")
-        .agg(F.avg("p").alias("c"))
-        .groupBy("model")
-        .agg(F.array_sort(F.collect_list(F.struct("k", "c"))).alias("_cv"))
-    )
-    return means.join(cov, "model").select(
-        *means.columns,
-        *[F.col("_cv")[k]["c"].alias(f"cv_{a}_{b}") for k, (a, b) in enumerate(MOMENT_PAIRS)],
-    )
-
-
-def model_summary(draws: DataFrame, scalers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(canonical draws, one summary row per model with scaling and moments)."""
-    scaling = model_scaling(scalers)
-    cdraws = canonical_draws(draws, scaling)
-    # A small integer per model keeps the per-(row, draw) aggregation keys narrow.
-    summary = scaling.join(draw_moments(cdraws), "model").withColumn(
-        "model_idx", F.dense_rank().over(Window.orderBy("model")).cast("int")
-    )
-    return cdraws, summary
-
-
 def standardise_for_models(rows: DataFrame, summary: DataFrame, keep: list[str]) -> DataFrame:
     """rows × models with each model's standardised features z_0..z_10.
 
@@ -319,38 +240,12 @@ def fan_out(rows_z: DataFrame, thinned_cdraws: DataFrame) -> DataFrame:
     return joined.withColumn("_mu", mu)
 
 
-def exceed_probability(threshold: Column | float) -> Column:
-    """P(N(mu, sigma²) ≥ threshold) for one draw."""
-    t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    return normal_cdf((F.col("_mu") - t) / F.col("_sigma"))
-
-
-def below_probability(value: Column) -> Column:
-    """P(N(mu, sigma²) ≤ value) for one draw."""
-    return normal_cdf((value - F.col("_mu")) / F.col("_sigma"))
-
-
-def density_at(value: Column) -> Column:
-    return normal_pdf((value - F.col("_mu")) / F.col("_sigma")) / F.col("_sigma")
-
-
 def quantile_start(p: float) -> Column:
     """Normal approximation of the mixture quantile at p."""
     z = float(np_normal_ppf([p])[0])
     return F.col("pred_mean") + F.lit(z) * F.col("pred_std")
 
 
-def quantile_aggs(levels: list[float], start_cols: dict[float, str]) -> list[Column]:
-    """Mixture CDF and density at each starting point, for one Newton step."""
-    aggs = []
-    for i, p in enumerate(levels):
-        q0 = F.col(start_cols[p])
-        aggs.append(F.avg(below_probability(q0)).alias(f"_cdf{i}"))
-        aggs.append(F.avg(density_at(q0)).alias(f"_pdf{i}"))
-    return aggs
-
-
-
 def newton_quantiles(df: DataFrame, levels: list[float], start_cols: dict[float, str], names: list[str]) -> DataFrame:
     """Apply the Newton step and force the quantiles to be non-decreasing."""
     out = df
