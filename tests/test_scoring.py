@@ -140,3 +140,22 @@ def test_interval_calibration_against_exact_pit(spark, small_dir):
             want = np.mean((u >= (1 - L) / 2) & (u <= (1 + L) / 2))
             assert r.observed == pytest.approx(want, abs=0.02)
             assert r.level_label == f"{round(100 * L)}%"
+
+
+def test_predictive_bands_order_and_band_ends(spark, small_dir):
+    got = validation.predictive_bands(spark, small_dir).toPandas()
+    tests = pd.read_parquet(f"{small_dir}/strength_tests.parquet")
+    latest = tests.sort_values("received_at").groupby("test_id").tail(1)
+    for model, g in got.groupby("model"):
+        g = g.sort_values("idx")
+        assert g.idx.tolist() == list(range(len(g)))
+        order = g.sort_values(["y_true", "test_id"]).test_id.tolist()
+        assert order == g.test_id.tolist()
+    rows = latest[latest.test_id.isin(got.test_id)].reset_index(drop=True)
+    means = ex.draw_means(small_dir, rows)
+    for model, (mu, sigma) in means.items():
+        g = got[got.model == model].set_index("test_id").loc[rows.test_id]
+        for col, p in (("lo95", 0.025), ("lo50", 0.25), ("hi50", 0.75), ("hi95", 0.975)):
+            F = ex.mixture_cdf(mu, sigma, g[col].to_numpy())
+            assert np.all(np.abs(F - p) <= 0.015), col
+        np.testing.assert_allclose(g.pred_mean, mu.mean(axis=1), rtol=1e-9)
