@@ -21,12 +21,13 @@ def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None
 def labelled(
     spark: SparkSession, data_dir: str, extra: list[str] | None = None, spread: bool = False
 ) -> DataFrame:
-    """Labelled current tests; ``spread`` hash-partitions them on test_id over
-    all cores before a per-row fan-out."""
-    df = lab_feed.labelled_tests(raw_tests(spark, data_dir), extra)
+    """Labelled current tests; ``spread`` hash-partitions the feed on test_id
+    over all cores before cleaning, so the cleaning aggregate and the per-row
+    scoring after it share one shuffle."""
+    raw = raw_tests(spark, data_dir)
     if spread:
-        df = df.repartition(fanout_partitions(spark), "test_id")
-    return df
+        raw = raw.repartition(fanout_partitions(spark), "test_id")
+    return lab_feed.labelled_tests(raw, extra)
 
 
 def candidates(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
