@@ -48,7 +48,7 @@ def test_certify_candidates_approves_and_rejects(spark, small_dir):
 
 
 def test_cost_matches_fixed_prices(spark, small_dir, exact):
-    # The contract's worked example: cement 266, slag 114, ash 0, water 228,
+    # Worked example: cement 266, slag 114, ash 0, water 228,
     # no superplasticizer, aggregates 932 and 670 cost 405.38.
     cost = 266 * 1.0 + 114 * 0.5 + 0 * 0.3 + 228 * 0.01 + 0 * 5.0 + 932 * 0.05 + 670 * 0.05
     assert cost == pytest.approx(405.38)
