@@ -367,3 +367,20 @@ rs AS (SELECT model, y_true - pred_mean AS residual, cement, water, age::DOUBLE
     f"count_if(residual IS NOT NULL AND {c} IS NOT NULL)::BIGINT AS n FROM rs GROUP BY model"
     for c in ["cement", "water", "age", "water_cement_ratio"]
 )
+
+
+def _residual_hist_sql() -> str:
+    from mixcert.plans.profiling import _hist_sql
+
+    return (
+        LABELLED_SCORES_CTE
+        + ", rv AS (SELECT model, y_true - pred_mean AS value FROM sc),"
+        + _hist_sql("rv", ["model"], 30)
+        + """,
+rs AS (SELECT model, avg(value) AS resid_mean, stddev_pop(value) AS resid_sd FROM rv GROUP BY model)
+SELECT model, bin::INTEGER AS bin, lower, upper, count / (n * w) AS density, resid_mean, resid_sd
+FROM hist JOIN rs USING (model)"""
+    )
+
+
+RESIDUAL_PROFILE_SQL = _residual_hist_sql()

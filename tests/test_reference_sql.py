@@ -34,6 +34,7 @@ CASES = [
     (validation.regression_metrics_by_plant, validation.REGRESSION_METRICS_BY_PLANT_SQL),
     (validation.model_comparison, validation.MODEL_COMPARISON_SQL),
     (validation.residual_correlations, validation.RESIDUAL_CORRELATIONS_SQL),
+    (validation.residual_profile, validation.RESIDUAL_PROFILE_SQL),
     (certification.certify_normal, certification.CERTIFY_NORMAL_SQL),
     (certification.cheapest_approved_mix, certification.CHEAPEST_APPROVED_MIX_SQL),
 ]
