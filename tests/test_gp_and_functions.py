@@ -87,3 +87,21 @@ def test_histogram_edges(spark):
     assert a["count"].tolist() == [1, 1, 2] and a.lower.iloc[0] == 0.0 and a.upper.iloc[-1] == 3.0
     k = got[got.g == "k"]
     assert k.lower.iloc[0] == 4.5 and k.upper.iloc[-1] == pytest.approx(5.5) and k["count"].sum() == 3
+
+
+def test_gp_jobs_on_the_tables(spark, small_dir):
+    from mixcert.plans import gaussian_process as gpj
+
+    cov = gpj.gp_predict_cov(spark, small_dir).toPandas()
+    for _, block in cov.groupby("block"):
+        m = block.pivot(index="candidate_a", columns="candidate_b", values="covariance")
+        np.testing.assert_allclose(m.to_numpy(), m.to_numpy().T, rtol=1e-9, atol=1e-9)
+        assert (np.diag(m.to_numpy()) >= -1e-9).all()
+    assert cov.groupby("block").candidate_a.nunique().max() <= gpj.BLOCK_SIZE
+    cert = gpj.certify_candidates_gp(spark, small_dir).toPandas()
+    ok = cert.reliability_prob.notna()
+    assert ((cert.reliability_prob[ok] >= 0) & (cert.reliability_prob[ok] <= 1)).all()
+    assert (cert.approved == (cert.reliability_prob >= 0.95).fillna(False)).all()
+    z = (cert.expected_strength[ok] - 35.0) / cert.strength_std[ok]
+    exact = np.array([0.5 * math.erfc(-v / math.sqrt(2)) for v in z])
+    assert np.all(np.abs(cert.reliability_prob[ok] - exact) <= 4 * np.sqrt(exact * (1 - exact) / 1000) + 0.002)
