@@ -8,12 +8,16 @@ nothing.  Void winners stay in the state as tombstones, so an older receipt
 arriving after the void cannot bring the result back.  No watermark drops late
 rows.
 
-Exactly-once across restarts: batch N reads the state written by batch N − 1
-and writes ``state/v=N`` and ``history/v=N`` with overwrite.  When a restart
-replays batch N (its commit was not recorded in the checkpoint), it reads the
-same input and rewrites the same folders; a half-written folder of a crashed
-attempt is never visible, because files are committed only at the end of the
-write.
+The state is split into buckets by a hash of ``test_id``.  Batch N reads and
+rewrites only the buckets its rows touch (``state/v=N/bucket=b``) and writes a
+small manifest ``manifest/v=N`` naming, for every bucket, the version that
+holds its current rows; untouched buckets are not copied.
+
+Exactly-once across restarts: batch N reads only manifest N − 1 and the
+folders it names, and writes its own folders with overwrite.  A replay of
+batch N after a crash reads the same inputs and rewrites the same folders; a
+half-written folder is never named by a manifest, because the manifest is
+written last.
 """
 
 from __future__ import annotations
@@ -22,10 +26,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixcert.sources import lab_feed
 
 STATE_COLUMNS = lab_feed.CURRENT_COLUMNS
+STATE_SCHEMA = T.StructType([lab_feed.STRENGTH_TESTS_SCHEMA[c] for c in STATE_COLUMNS])
+N_BUCKETS = 256
+
+
+def bucket_of(test_id):
+    return F.pmod(F.xxhash64(test_id), F.lit(N_BUCKETS)).cast("int")
 
 
 def stream_source_path(path: str) -> str:
@@ -41,20 +52,37 @@ def _versions(raw: DataFrame) -> DataFrame:
     return lab_feed.latest_versions(raw, STATE_COLUMNS).select(*STATE_COLUMNS)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, state_root: str, history_root: str) -> None:
+def _manifest(spark: SparkSession, root: str, version: int) -> dict[int, int]:
+    """bucket -> version holding its rows, as of batch ``version``."""
+    if version < 0:
+        return {}
+    rows = spark.read.parquet(f"{root}/manifest/v={version}").collect()
+    return {int(r["bucket"]): int(r["version"]) for r in rows}
+
+
+def _read_buckets(spark: SparkSession, root: str, placement: dict[int, int], buckets) -> DataFrame | None:
+    paths = [f"{root}/state/v={placement[b]}/bucket={b}" for b in sorted(buckets) if b in placement]
+    if not paths:
+        return None
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths).select(*STATE_COLUMNS)
+
+
+def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     incoming = _versions(batch)
-    if batch_id > 0:
-        previous = spark.read.parquet(f"{state_root}/v={batch_id - 1}").select(*STATE_COLUMNS)
-        candidates = previous.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1)))
-    else:
-        candidates = incoming.withColumn("_src", F.lit(1))
+    # At most N_BUCKETS small integers reach the driver.
+    touched = [r["bucket"] for r in incoming.select(bucket_of(F.col("test_id")).alias("bucket")).distinct().collect()]
+    placement = _manifest(spark, root, batch_id - 1)
+    previous = _read_buckets(spark, root, placement, touched)
+    candidates = incoming.withColumn("_src", F.lit(1))
+    if previous is not None:
+        candidates = previous.withColumn("_src", F.lit(0)).unionByName(candidates)
     winners = candidates.groupBy("test_id").agg(
         F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "test_id"], "_src"), F.struct("received_at", "_src")).alias("_w")
     )
-    state = winners.select("test_id", "_w.*").drop("_src")
-    state.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}")
-    written = spark.read.parquet(f"{state_root}/v={batch_id}")
+    state = winners.select("test_id", "_w.*").drop("_src").withColumn("bucket", bucket_of(F.col("test_id")))
+    state.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/state/v={batch_id}")
+    written = spark.read.parquet(f"{root}/state/v={batch_id}")
     won = written.select("test_id", F.col("received_at").alias("_won_at"))
     # A version is identified by (test_id, received_at); copies are identical.
     losers = (
@@ -73,7 +101,11 @@ def merge_batch(batch: DataFrame, batch_id: int, state_root: str, history_root:
     history = losers.withColumn("reason", F.lit("superseded")).unionByName(
         voids.withColumn("reason", F.lit("void"))
     )
-    history.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{history_root}/v={batch_id}")
+    history.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/history/v={batch_id}")
+    placement.update({int(b): batch_id for b in touched})
+    spark.createDataFrame(sorted(placement.items()), "bucket int, version int").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/manifest/v={batch_id}")
 
 
 def run_ingest_stream(
@@ -89,22 +121,25 @@ def run_ingest_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(source))
-    state_root, history_root = root + "/state", root + "/history"
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, state_root, history_root))
+        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return current_table(spark, state_root)
-
-
-def current_table(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current results from the newest committed state version."""
-    versions = spark.read.parquet(state_root)
-    last = versions.agg(F.max("v")).first()[0]
-    cur = versions.where(F.col("v") == F.lit(last)).where(F.col("status") != "void").drop("v")
+    return current_table(spark, root)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """Current results: every bucket at the version the newest manifest names,
+    tombstones removed."""
+    last = spark.read.parquet(f"{root}/manifest").agg(F.max("v")).first()[0]
+    placement = _manifest(spark, root, int(last))
+    state = _read_buckets(spark, root, placement, placement.keys())
+    if state is None:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    cur = state.where(F.col("status") != "void")
     cur = cur.withColumns(
         {c: F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c)) for c in lab_feed.DOUBLE_COLUMNS}
     ).withColumn("mix_code", lab_feed.normalise_mix_code(F.col("mix_code")))
