@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mixcert.operators.histogram import histogram
+from mixcert.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10000
@@ -52,25 +53,31 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 
 def describe(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:
-    """count, mean, sample sd, min, quartiles (linear interpolation, or
-    approximate with rank error 1/10000 of the count) and max per column."""
+    """count, mean, sample sd, min, quartiles and max per column.  Quartiles
+    are exact (linear interpolation, found by bounded-memory narrowing) or,
+    with ``approx``, from a sketch with rank error 1/10000 of the count."""
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        q = (
-            F.percentile_approx(x, QUARTILES, APPROX_ACCURACY)
-            if approx
-            else F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
-        )
         aggs += [
             F.count(x).alias(f"_c{i}"),
             F.avg(x).alias(f"_m{i}"),
             F.stddev_samp(x).alias(f"_s{i}"),
             F.min(x).alias(f"_lo{i}"),
-            q.alias(f"_q{i}"),
             F.max(x).alias(f"_hi{i}"),
         ]
+        if approx:
+            aggs.append(F.percentile_approx(x, QUARTILES, APPROX_ACCURACY).alias(f"_q{i}"))
     row = df.agg(*aggs)
+    if not approx:
+        exact = exact_quantiles(df, columns, QUARTILES)
+        row = row.select(
+            "*",
+            *[
+                F.array(*[F.lit(v).cast("double") for v in exact[c]]).alias(f"_q{i}")
+                for i, c in enumerate(columns)
+            ],
+        )
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
