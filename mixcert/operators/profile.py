@@ -212,38 +212,28 @@ def transform_gain(df: DataFrame, columns: list[str], target: str) -> DataFrame:
 
 def iqr_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
     """Quartile fences (1.5 × IQR), values strictly outside and whisker ends.
-    Pass one computes the quartiles, pass two counts against them (the fence
-    row is broadcast: one row)."""
-    q = df.agg(
-        *[
-            F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(f"_q{i}")
-            for i, c in enumerate(columns)
-        ]
-    )
-    fences = q.select(
-        *[
-            F.struct(
-                F.col(f"_q{i}")[0].alias("q1"),
-                F.col(f"_q{i}")[1].alias("q3"),
-                (F.col(f"_q{i}")[0] - F.lit(1.5) * (F.col(f"_q{i}")[1] - F.col(f"_q{i}")[0])).alias("lf"),
-                (F.col(f"_q{i}")[1] + F.lit(1.5) * (F.col(f"_q{i}")[1] - F.col(f"_q{i}")[0])).alias("uf"),
-            ).alias(f"_f{i}")
-            for i, _ in enumerate(columns)
-        ]
-    )
-    joined = df.select(*columns).crossJoin(F.broadcast(fences))
+    The quartiles are exact and found with bounded memory (a few histogram
+    passes); the fences then enter one aggregation pass as constants."""
+    exact = exact_quantiles(df, columns, [0.25, 0.75])
+    fences = []
+    for c in columns:
+        q1, q3 = exact[c]
+        if q1 is None:
+            fences.append((None, None, None, None))
+        else:
+            fences.append((q1, q3, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        lf, uf = F.col(f"_f{i}.lf"), F.col(f"_f{i}.uf")
+        q1, q3, lf, uf = (F.lit(v).cast("double") for v in fences[i])
         aggs += [
             F.count(x).alias(f"_c{i}"),
             F.count_if((x < lf) | (x > uf)).alias(f"_o{i}"),
             F.min(F.when(x >= lf, x)).alias(f"_wl{i}"),
             F.max(F.when(x <= uf, x)).alias(f"_wh{i}"),
-            F.first(f"_f{i}").alias(f"_f{i}"),
+            F.struct(q1.alias("q1"), q3.alias("q3"), lf.alias("lf"), uf.alias("uf")).alias(f"_f{i}"),
         ]
-    row = joined.agg(*aggs)
+    row = df.agg(*aggs)
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
