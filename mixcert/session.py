@@ -61,7 +61,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def freeze(df: DataFrame) -> DataFrame:
+def freeze(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder and read
     it back: one job computes it, later actions (and re-run tasks) see exactly
     the same rows, and the lineage is cut."""
@@ -69,7 +69,7 @@ def freeze(df: DataFrame) -> DataFrame:
 
     spark = df.sparkSession
     path = checkpoint_dir(spark).rstrip("/") + "/frozen/" + uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
