@@ -269,24 +269,26 @@ def _sort_spans(table: pa.Table) -> pa.Table:
     new[1:] = content[order[1:]] != content[order[:-1]]
     first, of = order[new], np.empty(len(order), np.int64)
     of[order] = np.cumsum(new) - 1
-    masks = np.zeros(len(order), np.uint64)
-    # Different spans, in runs of whole anchors that are small enough to sort at once.
-    begins = np.flatnonzero(np.diff(anchor[first].astype(np.int64), prepend=-1))
-    total = np.append(np.cumsum(size[first].astype(np.int64)) - size[first], size[first].sum(dtype=np.int64))
-    at, members = 0, np.argsort(of, kind="stable")
+    # Where all spans with an anchor are equal, their first document has every string first.
+    masks = np.where(doc[first][of] < doc, np.uint64(LAST), np.uint64(0))
+    group = anchor[first].astype(np.int64)
+    mixed = np.flatnonzero((np.diff(group, prepend=-1) == 0) | (np.diff(group, append=-1) == 0))
+    place = np.full(len(first), -1)
+    place[mixed] = np.arange(len(mixed))
+    of, first, group = place[of], first[mixed], group[mixed]
+    members = np.argsort(of, kind="stable")
     bounds = np.searchsorted(of[members], np.arange(len(first) + 1))
+    # The others are sorted in runs of whole anchors that are small enough to sort at once.
+    borders = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(first))
+    total = np.append(0, np.cumsum(size[first], dtype=np.int64))
+    at = 0
     while at < len(first):
-        later = begins[(begins > at) & (total[begins] <= total[at] + SORT_BYTES)]
-        following = begins[begins > at]
-        if total[-1] <= total[at] + SORT_BYTES or not len(following):
-            end = len(first)
-        else:
-            end = int(later[-1] if len(later) else following[0])
-        some = first[at:end]
+        end = int(borders[max(np.searchsorted(borders, at, "right"), np.searchsorted(total[borders], total[at] + SORT_BYTES, "right") - 1)])
+        some, who = first[at:end], members[bounds[at] : bounds[end]]
         least, begin = bounded_first_documents(text, starts[some], ends[some], doc[some])
+        masks[who] = 0
         for bit in range(LENGTH - GRAM + 1):
             has = np.flatnonzero(np.diff(begin) > bit)
-            who = members[bounds[at] : bounds[end]]
             value = np.full(end - at, LAST)
             value[has] = least[begin[has] + bit]
             masks[who] |= (value[of[who] - at] < doc[who]).astype(np.uint64) << np.uint64(bit)
