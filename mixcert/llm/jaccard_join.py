@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcert.llm.batches import hash_runs, mix, slices, text_bytes, whole_groups, windows
-from mixcert.session import freeze, ship_package, table_path
+from mixcert.session import broadcast_if_small, freeze, ship_package, table_path
 
 COORDINATES = 64
 DEPTH = 3
 BUCKET_ROWS = 2000
+MOST_BROADCAST = 2_000_000  # ids; more are joined by a shuffle
 MARGIN = 0.25  # by which the estimate from hashes may fall short of the threshold
 
 
@@ -264,7 +265,7 @@ def similar_documents(
         "doc_id", "run", "leaf", "tile", "part", "within", "leaves", "copies", "sketch"
     )
     close = freeze(members.mapInArrow(_candidates(threshold), fields))
-    wanted = close.select("doc_id").distinct()
+    wanted = broadcast_if_small(close.select("doc_id").distinct(), MOST_BROADCAST)
     sets = docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets(width), "doc_id long, grams binary")
     links = freeze(
         close.join(sets, "doc_id").repartition("tile").sortWithinPartitions("tile")
