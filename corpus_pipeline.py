@@ -20,8 +20,8 @@ from mixcert.session import broadcast_if_small, freeze, table_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject; the classifier learns from the labelled ones."""
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).withColumnRenamed("quality", "label")
+    model = fit_quality_model(docs, labels)
     return apply_quality_rules(docs, model).where("kept").select(*docs.columns)
 
 

@@ -94,24 +94,30 @@ def _fit_part(l2: float, steps: int):
     return fit
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Texts of about ``max_rows`` labelled documents, or of all if there are fewer, chosen by a hash of
+    their id: ``doc_id``, ``text``, ``label`` and ``turn``, a number from 0 to 1 to split them by.
+
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1). Rows with a null text or label are left out.
+    """
+    labels = labels.where("doc_id is not null and label is not null")
+    share = min(1.0, max_rows / max(1, labels.count()))
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / (1e6 * share)
+    chosen = labels.select("doc_id", F.col("label").cast("double").alias("label"), turn.alias("turn")).where("turn < 1")
+    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_quality_model(
-    labelled: DataFrame, max_rows: int = 6000, parts: int = 4, l2: float = 1e-6, steps: int = 120
+    docs: DataFrame, labels: DataFrame, max_rows: int = 6000, parts: int = 4, l2: float = 1e-6, steps: int = 120
 ) -> dict | None:
-    """Fit the classifier on columns ``doc_id``, ``text`` and ``label`` (1: good).
+    """Fit the classifier on documents and their labels (1: good); None if no document has one.
 
-    At most about ``max_rows`` labelled rows, chosen by a hash of their id, take part; four fifths
-    train, in ``parts`` partitions whose weights are averaged, and one fifth calibrates the
-    probability. Rows with a null text or label are left out. Returns None without rows.
+    At most about ``max_rows`` labelled rows take part; four fifths train, in ``parts`` partitions
+    whose weights are averaged, and one fifth calibrates the probability.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.where("text is not null and label is not null").select(
-        "doc_id", "text", F.col("label").cast("double").alias("label")
-    )
-    n = rows.count()
-    share = min(1.0, max_rows / n) if n else 0.0
-    turn = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) / 1e6
-    rows = rows.where(turn < share)
-    train, rest = rows.where(turn >= 0.2 * share), rows.where(turn < 0.2 * share)
+    ship_package(docs.sparkSession)
+    rows = labelled_sample(docs, labels, max_rows)
+    train, rest = rows.where("turn >= 0.2"), rows.where("turn < 0.2")
     found = (
         train.repartition(parts, "doc_id")
         .mapInArrow(_fit_part(l2, steps), "rows long, bias double, weights binary")
@@ -137,12 +143,21 @@ def fit_probability(margin: np.ndarray, label: np.ndarray) -> dict:
     if not good or not bad:
         return {"slope": 1.0, "shift": 0.0}
     target = np.where(label == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-    x, theta = np.stack([margin, np.ones(len(margin))], 1), np.array([1.0, 0.0])
-    for _ in range(50):
+    x, theta, prior = np.stack([margin, np.ones(len(margin))], 1), np.array([1.0, 0.0]), np.array([1.0, 0.0])
+
+    def loss(t: np.ndarray) -> float:
+        z = x @ t
+        return (np.logaddexp(0, z) - target * z).sum() + 5e-4 * ((t - prior) ** 2).sum()
+
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curve, x.T @ (p - target) + 1e-3 * (theta - [1.0, 0.0]))
-        theta = theta - np.clip(step, -2, 2)
+        step = np.linalg.solve(curve, x.T @ (p - target) + 1e-3 * (theta - prior))
+        while loss(theta - step) > loss(theta) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        theta = theta - step
+        if np.abs(step).max() < 1e-9:
+            break
     return {"slope": float(max(theta[0], 1e-3)), "shift": float(theta[1])}
 
 
@@ -217,16 +232,10 @@ def apply_quality_rules(
     return quality_scores(docs, model).withColumns({"base_failed": failed, "kept": ~failed & good})
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """Documents that carry a label, as ``doc_id``, ``text`` and ``label``."""
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col(label).alias("label"))
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return docs.join(labels, "doc_id")
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics and verdict for every document."""
-    model = fit_quality_model(labelled_documents(spark, data_dir, "quality"))
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).withColumnRenamed("quality", "label")
+    model = fit_quality_model(docs, labels)
     columns = ["doc_id", *STATISTICS, "good_probability", "base_failed", "kept"]
     return apply_quality_rules(docs, model).select(*columns)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcert.llm.batches import LOWER, hash_runs, mix, slices, text_bytes, with_fields
-from mixcert.llm.quality import fit_probability, labelled_documents
+from mixcert.llm.quality import fit_probability, labelled_sample
 from mixcert.session import ship_package, table_path
 
 MIN_Z = 3.0
@@ -113,34 +113,24 @@ def _decay(odds: np.ndarray, share: np.ndarray) -> float:
     return low
 
 
-def fit_toxicity_model(labelled: DataFrame, max_rows: int = 20_000) -> dict | None:
-    """Fit on ``doc_id``, ``text`` and ``label`` (1: toxic); None without usable rows.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> dict | None:
+    """Fit on documents and their labels (1: toxic); None if no document has one.
 
-    At most about ``max_rows`` labelled rows, chosen by a hash of their id, take part. Three quarters
-    give the word scores, the rest the curve from evidence to probability.
+    At most about ``max_rows`` labelled rows take part. Three quarters give the word scores, the rest
+    the curve from evidence to probability.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.where("text is not null and label is not null").select(
-        "doc_id", "text", F.col("label").cast("long").alias("label")
-    )
-    n = rows.count()
-    if not n:
+    ship_package(docs.sparkSession)
+    rows = labelled_sample(docs, labels, max_rows)
+    train, rest = rows.where("turn < 0.75"), rows.where("turn >= 0.75")
+    size = train.agg(F.sum(F.octet_length("text"))).first()[0]
+    if not size:
         return None
-    share = min(1.0, max_rows / n)
-    turn = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000)) / 1e6
-    words = word_odds(rows.where(turn < 0.75 * share)).toPandas().sort_values("word")
-    clean = words["good"].to_numpy(float) + 0.5
-    model = {
-        "words": words["word"].to_numpy(np.int64),
-        "odds": words["odds"].to_numpy(float) - DRIFT,
-        "decay": 1.0,
-        "slope": 1.0,
-        "shift": 0.0,
-    }
-    size = rows.where(turn < 0.75 * share).agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    model["decay"] = _decay(model["odds"], clean / max(size / 6, 2 * clean.sum())) if len(words) else 1.0
-    rest = toxic_passages(rows.where((turn >= 0.75 * share) & (turn < share)), model).select("label", "evidence").toPandas()
-    return model | fit_probability(np.log1p(rest["evidence"].to_numpy(float)), rest["label"].to_numpy(float))
+    words = word_odds(train).toPandas().sort_values("word")
+    odds = words["odds"].to_numpy(float) - DRIFT
+    share = (words["good"].to_numpy(float) + 0.5) / max(size / 6, len(words))
+    model = {"words": words["word"].to_numpy(np.int64), "odds": odds, "decay": _decay(odds, share)}
+    seen = toxic_passages(rest, model).select("label", "evidence").toPandas()
+    return model | fit_probability(np.log1p(seen["evidence"].to_numpy(float)), seen["label"].to_numpy(float))
 
 
 def toxic_passages(docs: DataFrame, model: dict | None) -> DataFrame:
@@ -190,8 +180,9 @@ def toxic_passages(docs: DataFrame, model: dict | None) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity of every document; about one in four is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit_toxicity_model(labelled_documents(spark, data_dir, "toxic").where(~held_out))
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).withColumnRenamed("toxic", "label")
+    model = fit_toxicity_model(docs, labels.where(~held_out))
     return toxic_passages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"),
