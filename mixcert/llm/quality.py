@@ -28,7 +28,7 @@ from mixcert.session import ship_package, table_path
 BITS = 17
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MIN_GOOD_PROBABILITY = 0.5
+MIN_GOOD_PROBABILITY = 0.3
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
