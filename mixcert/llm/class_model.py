@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mixcert.llm.batches import LOWER, hash_runs, slices, text_bytes
 from mixcert.session import freeze, ship_package, table_path
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 END = 0  # stands for the end of a text
 _ENCODED = (
     "batch long, doc_ids array<long>, held array<boolean>, sizes array<int>, tokens binary, "
@@ -37,8 +37,8 @@ def _encode(groups: int):
         for part in slices(batches, "text", BATCH_BYTES):
             data, offsets = text_bytes(part.column("text"))
             data = LOWER[data]
-            hashes, _, ends, firsts = hash_runs(data, offsets)
-            tails = data[ends - 1].astype(np.int64) * 256 + data[np.maximum(ends - 2, 0)]
+            hashes, starts, ends, firsts = hash_runs(data, offsets)
+            tails = data[ends - 1].astype(np.int64) * 256 + np.where(ends - starts > 1, data[ends - 2], 0)
             where = firsts[1:]
             words, at, tokens = np.unique(
                 np.insert(hashes.view(np.int64), where, END), return_index=True, return_inverse=True
@@ -52,7 +52,7 @@ def _encode(groups: int):
                     pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                     pa.array([held.tolist()], pa.list_(pa.bool_())),
                     pa.array([sizes.tolist()], pa.list_(pa.int32())),
-                    pa.array([tokens.astype("<u4").tobytes()], pa.binary()),
+                    pa.array([pa.compress(tokens.astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()),
                     pa.array([words.tobytes()], pa.binary()),
                     pa.array([(np.insert(tails, where, 0)[at] * 40503 % groups).astype("<u2").tobytes()], pa.binary()),
                     pa.array([counts.astype("<u4").tobytes()], pa.binary()),
@@ -80,6 +80,10 @@ def _word_rows(batches):
             )
 
 
+def _tokens(row: dict) -> np.ndarray:
+    return np.frombuffer(pa.decompress(row["tokens"], 4 * sum(row["sizes"]), "zstd"), "<u4")
+
+
 def _units(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Row in the class table: a frequent word's own, else that of its ending."""
     at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
@@ -95,7 +99,7 @@ def _pair_counts(frequent: np.ndarray, units: int):
         for batch in batches:
             for row in batch.to_pylist():
                 unit = _units(np.frombuffer(row["words"], np.int64), np.frombuffer(row["endings"], "<u2"), frequent)
-                line = unit[np.frombuffer(row["tokens"], "<u4")]
+                line = unit[_tokens(row)]
                 before = np.concatenate([[end], line[:-1]])
                 train = np.repeat(~np.array(row["held"], bool), row["sizes"])
                 pairs, n = np.unique((before * units + line)[train], return_counts=True)
@@ -157,7 +161,7 @@ def _score(frequent, unit_class, step, share, flat, known_total):
         counts = np.zeros(len(words))
         counts[np.searchsorted(words, found.column("word").to_numpy())] = found.column("n").to_numpy()
         unit = _units(words, np.frombuffer(row["endings"], "<u2"), frequent)
-        tokens = np.frombuffer(row["tokens"], "<u4")
+        tokens = _tokens(row)
         own, kind = np.log10(counts + 1)[tokens], unit_class[unit][tokens]
         before = np.concatenate([[unit_class[end]], kind[:-1]])
         firsts = np.concatenate([[0], np.cumsum(row["sizes"])[:-1]]).astype(np.int64)
