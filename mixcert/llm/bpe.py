@@ -24,7 +24,7 @@ from mixcert.session import ship_package, table_path
 
 # Split pattern of the vocabulary: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_KEPT = 200_000
+MOST_KEPT = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,7 +69,7 @@ class PrefixEncoder:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the merges keep these two neighbours apart, so that both can stand side by side."""
-        if len(self._fits) > 4 * MOST_KEPT:
+        if len(self._fits) > MOST_KEPT:
             self._fits.clear()
         apart = self._fits[left << 32 | right] = not any(
             (rank := self.ranks.get(a + b)) is not None and rank < a_taken and rank <= b_taken
@@ -82,19 +82,19 @@ class PrefixEncoder:
         """Complete ``last``, which holds the last token of each prefix of ``piece`` that is known."""
         ends, known = self.ends, self._fits
         for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(end - 1, -1, -1):
-                token = ends.get(piece[start:end])
-                if token is None:
-                    raise ValueError("the vocabulary lacks a single byte")
-                if token < 0:
-                    continue
-                if start:
+            start = end - 1
+            while (token := ends.get(piece[start:end])) is not None:
+                if token >= 0:
+                    if not start:
+                        break
                     before = last[start - 1]
                     apart = known.get(before << 32 | token)
-                    if not (self.fits(before, token) if apart is None else apart):
-                        continue
-                last.append(token)
-                break
+                    if self.fits(before, token) if apart is None else apart:
+                        break
+                start -= 1
+            else:
+                raise ValueError("the vocabulary lacks a single byte")
+            last.append(token)
         return last
 
     def splice(self, piece: bytes, last: list[int], start: int, stop: int, new: bytes) -> tuple[bytes, list[int]]:
