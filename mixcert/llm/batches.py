@@ -143,11 +143,18 @@ def hash_runs(
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of stretches of bytes, which may overlap."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """64-bit hashes of stretches of bytes, which may overlap and are best sorted by their start."""
+    found, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        stop = at + max(1, int(np.searchsorted(starts[at:], starts[at] + BLOCK)))
+        a, b = starts[at:stop], ends[at:stop]
+        low, high = int(a.min()), int(b.max())
+        up, down = _power_tables(high - low + 1)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * up[: high - low], out=sums[1:])
+        found[at:stop] = mix((sums[b - low] - sums[a - low]) * down[a - low])
+        at = stop
+    return found
 
 
 def windows(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 Every 50-byte string is sorted next to its equals, as in a suffix array, and all
 but its first document lose the bytes. Strings that are equal contain the same
-least-hashed 16-gram (their anchor), so suffixes can be dealt out by anchor and
+least-hashed 24-gram (their anchor), so suffixes can be dealt out by anchor and
 each task sorts its own share by the difference-cover method: sort the triples at
 two of three positions, recurse on their names, merge in the other suffixes, and
 compare neighbours. Strings whose anchor occurs in one document only are left out
@@ -21,7 +21,7 @@ from mixcert.llm.batches import mix, repeated, slices, span_hashes, text_bytes,
 from mixcert.session import freeze, ship_package, table_path
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 SORT_BYTES = 1 << 19
 LAST = np.iinfo(np.int64).max  # stands for a null id, which comes after all others
 _POSITION = 24
@@ -97,8 +97,12 @@ def first_documents(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc:
 def bounded_first_documents(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same for spans of any total length. Many different spans around one frequent anchor are
     taken apart into their strings, of which the repeated ones are sorted in shares by hash."""
-    if (ends - starts).sum() <= 2 * SORT_BYTES:
+    size = ends - starts
+    if size.sum() <= 2 * SORT_BYTES:
         return first_documents(text, starts, ends, doc)
+    text = text[np.repeat(starts - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    ends = np.cumsum(size)
+    starts = ends - size
     count = ends - starts - LENGTH + 1
     firsts = np.concatenate([[0], np.cumsum(count)])
     owner = np.repeat(np.arange(len(starts)), count)
@@ -159,9 +163,9 @@ class _Spans:
         found = [np.unpackbits(np.frombuffer(flags[b], np.uint8)) [:n] for b, n in zip(*np.unique(bucket, return_counts=True))]
         span = np.flatnonzero(np.concatenate(found)[of]) if found else np.zeros(0, np.int64)
         ids = self.ids[self.doc[span]]
-        order = np.lexsort((ids, span_hashes(self.text, self.start[span], self.stop[span])))
-        span, ids = span[order], ids[order]
         content = span_hashes(self.text, self.start[span], self.stop[span])
+        order = np.lexsort((ids, content))
+        span, ids, content = span[order], ids[order], content[order]
         new = np.ones(len(span), bool)
         new[1:] = content[1:] != content[:-1]
         first, of = span[new], np.cumsum(new) - 1
