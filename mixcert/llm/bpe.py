@@ -24,7 +24,7 @@ from mixcert.session import ship_package, table_path
 
 # Split pattern of the vocabulary: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_KEPT = 600_000
+MOST_KEPT = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -115,12 +115,13 @@ def _pair_counts(frequent: np.ndarray, units: int):
 def exchange_classes(follows: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     """Assign units to classes, moving one unit at a time to where the class bigrams gain most.
 
-    ``follows[a, b]`` counts how often ``b`` follows ``a``. Stops when a sweep moves nothing.
+    ``follows[a, b]`` counts how often ``b`` follows ``a``. The most frequent units start with a class
+    each and the others share the last one. Stops when a sweep moves nothing.
     """
     gain = lambda x: x * np.log(np.maximum(x, 1))
     order = np.argsort(-follows.sum(0), kind="stable")
     of = np.empty(len(follows), np.int64)
-    of[order] = np.arange(len(follows)) % classes
+    of[order] = np.minimum(np.arange(len(follows)), classes - 1)
     member = np.eye(classes)
     between = member[of].T @ follows @ member[of]
     for _ in range(sweeps):

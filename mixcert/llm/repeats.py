@@ -349,7 +349,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
-    buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(2, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = freeze(
         docs.mapInArrow(_pack, "batch long, bytes long, text binary, offsets binary, ids binary, rest binary"),
         compression="none",
