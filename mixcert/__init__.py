@@ -1,5 +1,5 @@
-"""mixcert: probabilistic strength models and reliability-based certification of
-concrete mixes, expressed as Spark DataFrame jobs.
+"""mixcert: strength models with stated uncertainty and the approval of recipes by
+their reliability, expressed as Spark DataFrame jobs.
 
 Subpackages:
 
