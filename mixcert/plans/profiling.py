@@ -9,7 +9,7 @@ from mixcert.functions.features import AMOUNTS, FEATURES, OBSERVATION_COLUMNS, T
 from mixcert.operators import profile
 from mixcert.operators.histogram import histogram
 from mixcert.plans import inputs
-from mixcert.session import output_dir
+from mixcert.session import output_dir, table_path
 from mixcert.sources import lab_feed
 
 CORRELATION_COLUMNS = FEATURES + [TARGET]
@@ -36,7 +36,12 @@ def ingest_strength_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored row in the nine-column layout (features, then target)."""
+    """Every stored row in the nine-column layout (features, then target); a file that lacks one of
+    the columns is an error."""
+    stored = spark.read.parquet(table_path(data_dir, "strength_tests")).columns
+    missing = [c for c in OBSERVATION_COLUMNS if c not in stored]
+    if missing:
+        raise ValueError(f"source lacks observation columns: {missing}")
     return lab_feed.observations(inputs.raw_tests(spark, data_dir))
 
 

@@ -84,9 +84,13 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     state.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/state/v={batch_id}")
     written = spark.read.parquet(f"{root}/state/v={batch_id}")
     won = written.select("test_id", F.col("received_at").alias("_won_at"))
-    # A version is identified by (test_id, received_at); copies are identical.
+    # A version is identified by (test_id, received_at); copies are identical. Versions that lose
+    # within the batch itself count too.
+    versions = batch.select(*STATE_COLUMNS)
+    if previous is not None:
+        versions = versions.unionByName(previous)
     losers = (
-        candidates.drop("_src")
+        versions
         .join(won, "test_id")
         .where(F.col("received_at") < F.col("_won_at"))
         .drop("_won_at")

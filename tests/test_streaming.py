@@ -7,10 +7,11 @@ import tempfile
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from helpers import assert_frames_match
 from mixcert.operators import decision
-from mixcert.plans import inputs
+from mixcert.plans import inputs, profiling
 from mixcert.sources import lab_feed
 from mixcert.streaming.certify import run_certify_stream
 from mixcert.streaming.ingest import run_ingest_stream
@@ -82,3 +83,20 @@ def test_certify_stream_with_restart_equals_batch(spark, odd_dir):
     want = decision.certify(inputs.candidates(spark, odd_dir), draws, scalers).select(*got.columns).toPandas()
     assert not got.duplicated(["model", "candidate_id"]).any()
     assert_frames_match(got, want)
+
+
+def test_history_holds_versions_that_lose_within_one_batch(spark, odd_dir):
+    src_file = os.path.join(odd_dir, "strength_tests.parquet")
+    work = tempfile.mkdtemp(prefix="history-")
+    _write(pq.read_table(src_file), work + "/feed", "part-0.parquet")
+    run_ingest_stream(spark, work + "/feed", work + "/out", work + "/ckpt")
+    history = spark.read.parquet(work + "/out/history").where("reason = 'superseded'").toPandas()
+    versions = pq.read_table(src_file, columns=["test_id", "received_at"]).to_pandas().drop_duplicates()
+    assert len(history) == len(versions) - versions.test_id.nunique() > 0
+
+
+def test_observations_need_all_columns(spark, small_dir, tmp_path):
+    table = pq.read_table(os.path.join(small_dir, "strength_tests.parquet")).drop_columns(["fly_ash"])
+    _write(table, str(tmp_path), "strength_tests.parquet")
+    with pytest.raises(ValueError, match="fly_ash"):
+        profiling.read_observations(spark, str(tmp_path))
