@@ -58,11 +58,11 @@ def _margin(data: np.ndarray, offsets: np.ndarray, runs, weights: np.ndarray) ->
 
 
 def _fit_part(l2: float, steps: int):
-    """Train on the rows of one partition by Adam over all of its rows."""
+    """Train on the rows of one part by Adam over all of its rows."""
 
-    def fit(batches):
+    def fit(part_rows: pa.Table) -> pa.Table:
         rows, cols, vals, labels = [], [], [], []
-        for part in slices(batches, "text"):
+        for part in slices(part_rows.to_batches(), "text"):
             data, offsets = text_bytes(part.column("text"))
             runs = hash_runs(data, offsets)
             size = 1 << BITS
@@ -74,22 +74,18 @@ def _fit_part(l2: float, steps: int):
                 cols.append((pair % size).astype(np.int32))
                 vals.append((n / counts[pair // size]).astype(np.float32))
             labels += part.column("label").to_pylist()
-        if not labels:
-            return
         y, row, col, val = np.array(labels, float), *map(np.concatenate, (rows, cols, vals))
         w, bias = np.zeros(1 << BITS), 0.0
         m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
         for t in range(1, steps + 1):
             z = np.bincount(row, w[col] * val, len(y)) + bias
             error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / len(y)
-            grad = np.append(np.bincount(col, error[row] * val, len(w)) + l2 * w, error.sum())
+            grad = np.append(np.bincount(col, error[row] * val, len(w)) + l2 / len(y) * w, error.sum())
             m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad * grad
             step = 0.3 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-9)
             w -= step[:-1]
             bias -= step[-1]
-        yield pa.RecordBatch.from_pydict(
-            {"rows": [len(y)], "bias": [bias], "weights": [w.astype("<f4").tobytes()]}
-        )
+        return pa.table({"rows": [len(y)], "bias": [bias], "weights": [w.astype("<f4").tobytes()]})
 
     return fit
 
@@ -108,19 +104,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 6000, parts: int = 4, l2: float = 1e-6, steps: int = 120
+    docs: DataFrame, labels: DataFrame, max_rows: int = 6000, part_rows: int = 1500, l2: float = 0.03, steps: int = 120
 ) -> dict | None:
     """Fit the classifier on documents and their labels (1: good); None if no document has one.
 
-    At most about ``max_rows`` labelled rows take part; four fifths train, in ``parts`` partitions
-    whose weights are averaged, and one fifth calibrates the probability.
+    At most about ``max_rows`` labelled rows take part; four fifths train, in parts of about
+    ``part_rows`` rows whose weights are averaged, and one fifth calibrates the probability. The driver
+    receives one vector of weights for each part, however many partitions the session uses. ``l2`` is the
+    strength of the prior on the weights, which counts for less the more rows a part has.
     """
     ship_package(docs.sparkSession)
     rows = labelled_sample(docs, labels, max_rows)
     train, rest = rows.where("turn >= 0.2"), rows.where("turn < 0.2")
+    parts = max(1, round(min(max_rows, labels.count()) / part_rows))
     found = (
-        train.repartition(parts, "doc_id")
-        .mapInArrow(_fit_part(l2, steps), "rows long, bias double, weights binary")
+        train.select("text", "label", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts)).alias("part"))
+        .groupBy("part")
+        .applyInArrow(_fit_part(l2, steps), "rows long, bias double, weights binary")
         .collect()
     )
     if not found:
