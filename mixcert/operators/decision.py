@@ -1,7 +1,7 @@
 """Reliability-based certification and its sensitivity analyses.
 
 A row is certified when P(strength ≥ s_min) ≥ p_target under the predictive
-distribution.  Reliability is the average over kept posterior draws of
+distribution.  Reliability is the average over the posterior draws of
 Φ((mu_d − s_min)/sigma_d); every threshold of a sweep is evaluated in the same
 fan-out pass, and perturbation scenarios share the same draws, so differences
 between scenarios carry no sampling noise.
@@ -9,7 +9,7 @@ between scenarios carry no sampling noise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcert.functions.features import (
@@ -45,7 +45,7 @@ def reliability_scores(
     scalers: DataFrame,
     thresholds: list[float],
     carry: list[str] | None = None,
-    n_keep: int = 1000,
+    n_keep: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Per (key, model): pred_mean, pred_std and rel_<i> = P(strength ≥
@@ -73,7 +73,7 @@ def certify(
     p_target: float = DEFAULT_P_TARGET,
     unit_cost: Column | None = None,
     carry: list[str] | None = None,
-    n_keep: int = 1000,
+    n_keep: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Decision table: reliability_prob, cost, approved, expected_strength and
@@ -112,7 +112,7 @@ def certify_normal(
     """Normal-approximation rule without any fan-out: approve when
     mean − z·std ≥ s_min, using the exact mixture mean and sd."""
     carry = list(carry or [])
-    summary, _ = scoring.scoring_tables(draws, scalers, None)
+    summary, _ = scoring.scoring_tables(draws, scalers, 0)
     rows = candidates.withColumn("_complete", complete_features())
     rz = scoring.with_predictive_moments(
         scoring.standardise_for_models(rows, summary, keep=[key, "_complete", *carry])
@@ -184,7 +184,7 @@ def threshold_sweep(
     s_mins: list[float] | None = None,
     p_targets: list[float] | None = None,
     key: str = "candidate_id",
-    n_keep: int = 1000,
+    n_keep: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Approval rates of two models and their agreement on an s_min × p_target
@@ -226,6 +226,21 @@ def threshold_sweep(
     return totals.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
+def approval_rates(
+    scored: DataFrame, s_mins: list[float] | None = None, p_targets: list[float] | None = None
+) -> DataFrame:
+    """Approval rate of every model at each threshold and target probability, from
+    rows with ``model`` and rel_<i> = P(strength ≥ s_mins[i]); one aggregate."""
+    s_mins, p_targets = s_mins or SWEEP_S_MIN, p_targets or SWEEP_P_TARGET
+    grid = [(i, s, p) for i, s in enumerate(s_mins) for p in p_targets]
+    rates = [F.avg((F.col(f"rel_{i}") >= p).cast("double")).alias(f"_r{n}") for n, (i, _, p) in enumerate(grid)]
+    cells = [
+        F.struct(F.lit(s).alias("s_min"), F.lit(p).alias("p_target"), F.col(f"_r{n}").alias("approval_rate"))
+        for n, (_, s, p) in enumerate(grid)
+    ]
+    return scored.groupBy("model").agg(*rates).select("model", F.inline(F.array(*cells)))
+
+
 def threshold_matrix(
     sweep: DataFrame,
     models: tuple[str, str] = ("blr_hier", "blr_flat"),
@@ -287,7 +302,7 @@ def input_sensitivity(
     s_min: float = DEFAULT_S_MIN,
     ingredients: list[str] | None = None,
     key: str = "candidate_id",
-    n_keep: int = 1000,
+    n_keep: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Change in reliability when one ingredient is scaled by 1 ± perturbation.
@@ -371,6 +386,25 @@ def sensitivity_matrix(sens: DataFrame, ingredients: list[str] | None = None) ->
     )
 
 
+def _unbeaten(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows of each group that no other one beats on both ``cost`` and ``lower_bound``.
+    In order of cost, a row stays if its bound exceeds all before it or equals the best in both values."""
+    before = Window.partitionBy(*groups).orderBy("cost", F.desc("lower_bound")).rowsBetween(Window.unboundedPreceding, -1)
+    best = F.max(F.struct("lower_bound", (-F.col("cost")).alias("saving"))).over(before)
+    bound, cost = F.col("_best.lower_bound"), -F.col("_best.saving")
+    stays = F.col("_best").isNull() | (F.col("lower_bound") > bound) | (
+        (F.col("lower_bound") == bound) & (F.col("cost") == cost)
+    )
+    return rows.withColumn("_best", best).where(stays).drop("_best")
+
+
+def cost_frontier(rows: DataFrame, group: str, key: str, shares: int) -> DataFrame:
+    """Unbeaten rows of every group.  A busy group is first dealt out over ``shares``
+    tasks; what one of its shares beats cannot be unbeaten in the whole."""
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(key), F.lit(shares)))
+    return _unbeaten(_unbeaten(dealt, [group, "_share"]).drop("_share"), [group])
+
+
 def cheapest_approved(normal_decisions: DataFrame, model: str = "blr_hier") -> DataFrame:
     """Per plant the approved candidate with the least cost (ties: smallest id).
     A grouped min over a struct, so a busy plant is pre-aggregated map-side."""

@@ -9,7 +9,7 @@ Three paths, chosen by what each statistic needs:
   sigma²: a one-row-per-model summary, then a quadratic form per row as a
   Column.
 * **Mixture statistics.**  Reliability P(strength ≥ s), the PIT value F(y)
-  and the CDF and density at quantile starting points need every kept draw:
+  and the CDF and density at quantile starting points need every draw:
   a batch kernel multiplies each batch of rows by the model's draw matrix and
   averages the normal CDF over draws (Rao–Blackwellised, no sampling noise),
   one output row per input row, no shuffle.
@@ -19,6 +19,8 @@ Three paths, chosen by what each statistic needs:
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,7 +153,7 @@ def _summarise_model(n_keep: int | None):
         for a, b in MOMENT_PAIRS:
             row[f"cv_{a}_{b}"] = float(cov[idx[a], idx[b]])
         out = [row]
-        if n_keep:
+        if n_keep != 0:
             order = np.lexsort((pdf["draw"].to_numpy(), pdf["chain"].to_numpy(), pdf["_h"].to_numpy()))[:n_keep]
             for rank, i in enumerate(order):
                 d = {n: None for n in names}
@@ -166,7 +168,7 @@ def _summarise_model(n_keep: int | None):
 
 
 def scoring_tables(
-    draws: DataFrame, scalers: DataFrame, n_keep: int | None = 1000, seed: int = 42
+    draws: DataFrame, scalers: DataFrame, n_keep: int | None = None, seed: int = 42
 ) -> tuple[DataFrame, DataFrame | None]:
     """(summary, kept draws) of every saved model, computed in one pass and
     written once to the checkpoint folder.
@@ -174,9 +176,9 @@ def scoring_tables(
     * summary: one row per model with the scaler (pos_k, c_k, s_k), the mean
       and population covariance of (alpha, b_k) over all draws and the mean
       sigma²;
-    * kept draws: at most ``n_keep`` joint draws per model, chosen without
-      replacement by the smallest keyed hash of (model, chain, draw) and
-      numbered draw_index 0.. in that order.
+    * kept draws: every joint draw, or with ``n_keep`` at most that many per
+      model (0: none), chosen without replacement by the smallest keyed hash
+      of (model, chain, draw) and numbered draw_index 0.. in that order.
 
     A saved posterior is bounded by its sampler run, so one model's draws are
     summarised in one task; the table grows with models, not with data."""
@@ -200,7 +202,7 @@ def scoring_tables(
     summary = frozen.where(F.col("kind") == "summary").join(F.broadcast(names), "model")
     summary = summary.drop("kind", "draw_index", "chain", "draw", "alpha", "sigma", *B)
     thinned = None
-    if n_keep:
+    if n_keep != 0:
         thinned = frozen.where(F.col("kind") == "draw").join(F.broadcast(names), "model").select(
             "model", "model_idx", "draw_index", "chain", "draw", "alpha", "sigma", *B
         )
@@ -272,18 +274,28 @@ def predictive_draw_values(fanned: DataFrame, key: str, seed: int = 42) -> Colum
 # hashes one Spark row per (row, draw) pair; here each task instead multiplies
 # a batch of standardised rows by the model's draw matrix (BLAS) and reduces
 # over draws in NumPy.  Rows stay where Spark partitioned them: no shuffle, and
-# one output row per input row.  The draw matrix is bounded by n_keep × models.
+# one output row per input row.  Models are taken in
+# groups whose draws together stay below MAX_BROADCAST_DRAWS.
+
+ROW_CHUNK = 64
+
 
-ROW_CHUNK = 2048
+def _model_groups(thinned: DataFrame) -> list[list[int]]:
+    """Model indices in groups of at most MAX_BROADCAST_DRAWS draws, or of one larger model."""
+    groups, room = [[]], MAX_BROADCAST_DRAWS
+    for r in thinned.groupBy("model_idx").count().orderBy("model_idx").collect():
+        if groups[-1] and r["count"] > room:
+            groups.append([])
+            room = MAX_BROADCAST_DRAWS
+        groups[-1].append(r["model_idx"])
+        room -= r["count"]
+    return groups
 
 
 def _draw_matrix(thinned: DataFrame) -> dict[int, tuple]:
     """Kept draws per model index as NumPy arrays (alpha, B, sigma)."""
     import numpy as np
 
-    n = thinned.count()
-    if n > MAX_BROADCAST_DRAWS:
-        raise ValueError(f"{n} kept draws exceed the broadcast bound {MAX_BROADCAST_DRAWS}")
     rows = thinned.select("model_idx", "draw_index", "alpha", "sigma", *B).orderBy("model_idx", "draw_index").collect()
     out: dict[int, list] = {}
     for r in rows:
@@ -329,7 +341,6 @@ def mixture_stats(
     shifted_exceed = shifted_exceed or {}
     spark = rows_z.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(_draw_matrix(thinned))
     value_cols = sorted(set(below.values()) | set(density.values()))
     shift_cols = sorted({c for _, terms in shifted_exceed.values() for _, c in terms})
     inputs = list(dict.fromkeys([*keep, "model_idx", *Z, *value_cols, *shift_cols]))
@@ -339,7 +350,7 @@ def mixture_stats(
         + [T.StructField(s, T.DoubleType()) for s in stats]
     )
 
-    def kernel(batches):
+    def kernel(batches, shared):
         mats = shared.value
         for pdf in batches:
             out = {s: np.full(len(pdf), np.nan) for s in stats}
@@ -373,4 +384,11 @@ def mixture_stats(
                 res[s] = pd.Series(out[s], dtype="Float64")
             yield res
 
-    return rows_z.select(*inputs).mapInPandas(kernel, schema)
+    groups = _model_groups(thinned)
+    scored = []
+    for group in groups:
+        one = len(groups) == 1
+        shared = spark.sparkContext.broadcast(_draw_matrix(thinned if one else thinned.where(F.col("model_idx").isin(group))))
+        rows = rows_z if one else rows_z.where(F.col("model_idx").isin(group))
+        scored.append(rows.select(*inputs).mapInPandas(functools.partial(kernel, shared=shared), schema))
+    return functools.reduce(DataFrame.unionAll, scored)

@@ -4,10 +4,12 @@ sweep the rule and measure how inputs move the decision."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mixcert.functions.features import linear_cost
 from mixcert.operators import decision
 from mixcert.plans import inputs
-from mixcert.session import output_dir
+from mixcert.session import fanout_partitions, freeze, output_dir
 
 
 def certify_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,11 +43,12 @@ def approval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reliability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decision.reliability_histogram(decisions_frame(spark, data_dir))
+    scored = decisions_frame(spark, data_dir).select("model", "reliability_prob")
+    return decision.reliability_histogram(freeze(scored))
 
 
 def decision_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decision.decision_partition(decisions_frame(spark, data_dir))
+    return decision.decision_partition(freeze(decisions_frame(spark, data_dir)))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +84,20 @@ def cheapest_approved_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): the normal rule evaluated draw by draw.
 
+def cost_strength_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant, the candidate mixes that no other one beats on both cost and the
+    lower bound of strength by the normal rule."""
+    draws, scalers = inputs.saved_model(spark, data_dir)
+    model = F.col("model") == "blr_hier"
+    cands = inputs.candidates(spark, data_dir).where(decision.complete_features()).withColumn("cost", linear_cost())
+    scored = decision.certify_normal(cands, draws.where(model), scalers.where(model), carry=["plant_code", "cost"])
+    rows = scored.select(
+        "plant_code", "candidate_id", F.round("cost", 6).alias("cost"), F.round("lower_bound", 6).alias("lower_bound"),
+        "approved",
+    )
+    return decision.cost_frontier(rows, "plant_code", "candidate_id", fanout_partitions(spark))
+
+
 def _normal_rule_sql() -> str:
     from mixcert.plans.preparation import CANDIDATES_CTE
     from mixcert.plans.validation import MODEL_SCALER_CTE, _model_terms
@@ -116,3 +133,15 @@ CHEAPEST_APPROVED_MIX_SQL = _normal_rule_sql() + """
 SELECT plant_code, candidate_id, cost, mean, std FROM nr2
 WHERE model = 'blr_hier' AND lower_bound >= 35
 QUALIFY row_number() OVER (PARTITION BY plant_code ORDER BY cost, candidate_id) = 1"""
+
+
+COST_STRENGTH_FRONTIER_SQL = _normal_rule_sql() + """,
+f AS (
+  SELECT plant_code, candidate_id, round(cost, 6) AS cost, round(lower_bound, 6) AS lower_bound,
+         lower_bound >= 35 AS approved
+  FROM nr2 WHERE model = 'blr_hier' AND lower_bound IS NOT NULL
+)
+SELECT * FROM f WHERE NOT EXISTS (
+  SELECT 1 FROM f AS o WHERE o.plant_code = f.plant_code AND o.cost <= f.cost AND o.lower_bound >= f.lower_bound
+    AND (o.cost < f.cost OR o.lower_bound > f.lower_bound)
+)"""

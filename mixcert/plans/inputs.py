@@ -4,6 +4,7 @@ shares."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from mixcert.session import fanout_partitions, table_path
 from mixcert.sources import candidates as cand_src
@@ -23,9 +24,10 @@ def labelled(
 ) -> DataFrame:
     """Labelled current tests; ``spread`` hash-partitions the feed on test_id
     over all cores before cleaning, so the cleaning aggregate and the per-row
-    scoring after it share one shuffle."""
+    scoring after it share one shuffle.  With text columns the cleaning deals
+    the rows out itself."""
     raw = raw_tests(spark, data_dir)
-    if spread:
+    if spread and not any(raw.schema[c].dataType == T.StringType() for c in extra or []):
         raw = raw.repartition(fanout_partitions(spark), "test_id")
     return lab_feed.labelled_tests(raw, extra)
 

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixcert.functions.features import TARGET
+from mixcert.functions.randomness import keyed_normal
 from mixcert.operators import decision, scoring, validation
 from mixcert.operators.histogram import histogram
 from mixcert.operators.ranking import global_row_number
 from mixcert.plans import inputs
-from mixcert.session import output_dir
+from mixcert.session import freeze, output_dir
 from mixcert.sources.saved_models import read_model_tables, write_model_tables
 
 QUANTILE_LEVELS = [0.025, 0.25, 0.5, 0.75, 0.975]
 N_KEEP = 1000
+N_REPLICATES = 50
 SEED = 42
 
 
@@ -30,7 +32,7 @@ def scored_labelled(
     extra = list(extra or [])
     if summary is None:
         draws, scalers = models or inputs.saved_model(spark, data_dir)
-        summary, _ = scoring.scoring_tables(draws, scalers, None)
+        summary, _ = scoring.scoring_tables(draws, scalers, 0)
     lab = inputs.labelled(spark, data_dir, extra=extra, spread=True)
     keep = list(dict.fromkeys(["test_id", TARGET, *extra]))
     rz = scoring.standardise_for_models(lab, summary, keep=keep)
@@ -75,9 +77,9 @@ def metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pit_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """u = F(y) under each model's predictive mixture (kept draws)."""
+    """u = F(y) under each model's predictive mixture over all draws."""
     draws, scalers = inputs.saved_model(spark, data_dir)
-    summary, thinned = scoring.scoring_tables(draws, scalers, N_KEEP, SEED)
+    summary, thinned = scoring.scoring_tables(draws, scalers)
     s = scored_labelled(spark, data_dir, summary=summary)
     return scoring.mixture_stats(s, thinned, keep=["test_id", "model"], below={"pit": "y_true"})
 
@@ -134,7 +136,7 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = residuals(spark, data_dir)
+    r = freeze(residuals(spark, data_dir).select("model", "residual"))
     hist = histogram(r, ["model"], "residual", 30, density=True)
     stats = r.groupBy("model").agg(
         F.avg("residual").alias("resid_mean"), F.stddev_pop("residual").alias("resid_sd")
@@ -185,18 +187,18 @@ def thin_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.thin_draws(draws, N_KEEP, SEED).select("model", "chain", "draw", "alpha", "beta", "sigma")
 
 
-def _candidate_scores(spark: SparkSession, data_dir: str):
+def _candidate_scores(spark: SparkSession, data_dir: str, n_keep: int | None = None):
     """Complete distinct candidates × models with exact moments, and the kept draws."""
     draws, scalers = inputs.saved_model(spark, data_dir)
     cands = inputs.candidates(spark, data_dir).where(decision.complete_features())
-    summary, thinned = scoring.scoring_tables(draws, scalers, N_KEEP, SEED)
+    summary, thinned = scoring.scoring_tables(draws, scalers, n_keep, SEED)
     rz = scoring.with_predictive_moments(scoring.standardise_for_models(cands, summary, keep=["candidate_id"]))
     return rz, thinned
 
 
 def blr_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictive draws: every complete candidate under each kept draw."""
-    rz, thinned = _candidate_scores(spark, data_dir)
+    rz, thinned = _candidate_scores(spark, data_dir, N_KEEP)
     fanned = scoring.fan_out(rz, thinned)
     return fanned.select(
         "model", "candidate_id", "draw_index", scoring.predictive_draw_values(fanned, "candidate_id", SEED).alias("value")
@@ -207,7 +209,7 @@ def quantile_table(
     rows_z: DataFrame, thinned: DataFrame, key: str, levels: list[float], names: list[str], carry: list[str]
 ) -> DataFrame:
     """Mixture quantiles: one Newton step from the normal approximation, with
-    the mixture CDF and density evaluated over the kept draws."""
+    the mixture CDF and density evaluated over all draws."""
     starts = {p: f"_q0_{i}" for i, p in enumerate(levels)}
     for i, p in enumerate(levels):
         rows_z = rows_z.withColumn(starts[p], scoring.quantile_start(p))
@@ -223,7 +225,7 @@ def quantile_table(
 
 def predictive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixture mean and sd (exact) and five quantiles (one Newton step from the
-    normal approximation on the mixture CDF over kept draws)."""
+    normal approximation on the mixture CDF over all draws)."""
     names = ["q025", "q25", "q50", "q75", "q975"]
     rz, thinned = _candidate_scores(spark, data_dir)
     out = quantile_table(rz, thinned, "candidate_id", QUANTILE_LEVELS, names, ["pred_mean", "pred_std"])
@@ -237,7 +239,7 @@ def predictive_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = [0.025, 0.25, 0.75, 0.975]
     names = ["lo95", "lo50", "hi50", "hi95"]
     draws, scalers = inputs.saved_model(spark, data_dir)
-    summary, thinned = scoring.scoring_tables(draws, scalers, N_KEEP, SEED)
+    summary, thinned = scoring.scoring_tables(draws, scalers)
     s = scored_labelled(spark, data_dir, summary=summary)
     q = quantile_table(s, thinned, "test_id", levels, names, ["pred_mean", "y_true"])
     ranked = global_row_number(q, ["y_true", "test_id"], ["model"], out_col="idx")
@@ -248,16 +250,17 @@ def ppc_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin densities per model of the truths, of the first 50 predictive
     replicates (all rows) and of each row's mean predictive draw."""
     draws, scalers = inputs.saved_model(spark, data_dir)
-    summary, thinned = scoring.scoring_tables(draws, scalers, N_KEEP, SEED)
+    summary, thinned = scoring.scoring_tables(draws, scalers, N_REPLICATES, SEED)
     s = scored_labelled(spark, data_dir, summary=summary)
-    fanned = scoring.fan_out(s, thinned)
-    fanned = fanned.withColumn("_value", scoring.predictive_draw_values(fanned, "test_id", SEED))
-    replicates = fanned.where(F.col("draw_index") < 50).select(
-        "model", F.lit("replicates").alias("series"), F.col("_value").alias("value")
-    )
-    mean_draw = scoring.per_row(fanned, "test_id", [F.avg("_value").alias("value")], names=summary).select(
-        "model", F.lit("mean_draw").alias("series"), "value"
+    s = freeze(s.select("model", "model_idx", "test_id", "y_true", "pred_mean", "m_s2", "n_draws", *scoring.Z))
+    replicate = scoring.fan_out(s, thinned)
+    replicates = replicate.select(
+        "model", F.lit("replicates").alias("series"),
+        scoring.predictive_draw_values(replicate, "test_id", SEED).alias("value"),
     )
+    # The mean of n independent noise terms is one normal with sd sqrt(sum of sigma²) / n.
+    noise = F.sqrt(F.col("m_s2") / F.col("n_draws")) * keyed_normal(SEED, "mean_draw", F.col("model"), F.col("test_id"))
+    mean_draw = s.select("model", F.lit("mean_draw").alias("series"), (F.col("pred_mean") + noise).alias("value"))
     observed = s.select("model", F.lit("observed").alias("series"), F.col("y_true").alias("value"))
     series = observed.unionByName(replicates).unionByName(mean_draw)
     return histogram(series, ["model", "series"], "value", 30, density=True)

@@ -14,8 +14,9 @@ OUTPUT_CONF = "mixcert.output.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    When the session names none (a laptop or a test), a private folder is made
-    and registered, so lineage can still be cut with ``checkpoint()``.
+    When a local session names none, a private folder is made and registered,
+    so lineage can still be cut with ``checkpoint()``. On a cluster that is an
+    error, as executors could not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,6 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="mixcert-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)

@@ -3,8 +3,8 @@
 The feed repeats rows (resends), sends corrections as a later receipt of the
 same ``test_id`` and voids results.  The *current* table keeps, per
 ``test_id``, the version with the latest ``received_at`` and drops the id when
-that version is void.  This is one hash aggregate keyed on ``test_id`` with a
-map-side partial ``max_by``, not a sort of the whole feed.
+that version is void.  For columns of fixed width this is a hash aggregate keyed
+on ``test_id``; only text columns make Spark sort, and then once, after the shuffle.
 """
 
 from __future__ import annotations
@@ -79,30 +79,39 @@ def schema_violation(df: DataFrame) -> Column:
     ).otherwise(reason)
 
 
+def _latest(raw: DataFrame, cols: list[str]) -> DataFrame:
+    """The given columns of each test_id's latest receipt."""
+    if any(isinstance(raw.schema[c].dataType, (T.StringType, T.StructType)) for c in cols):
+        latest = F.max_by(F.struct(*cols), "received_at").alias("_v")
+        return raw.repartition("test_id").groupBy("test_id").agg(latest).select("test_id", "_v.*")
+    return raw.groupBy("test_id").agg(*[F.max_by(c, "received_at").alias(c) for c in cols])
+
+
 def latest_versions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per test_id the version with the latest received_at (void included).
 
     Exact resends share (test_id, received_at) and are identical, so which copy
     wins does not matter.  ``columns`` limits the carried columns, so wide
-    text columns never enter the aggregation buffer.
+    text columns never enter the aggregation buffer.  Few rows repeat, so
+    combining text rows before the shuffle would sort them twice for nothing.
     """
     cols = [c for c in (columns or CURRENT_COLUMNS) if c != "test_id"]
     if "received_at" not in cols:
         cols.append("received_at")
     if "status" not in cols:
         cols.append("status")
-    return (
-        raw.groupBy("test_id")
-        .agg(F.max_by(F.struct(*cols), F.col("received_at")).alias("_v"))
-        .select("test_id", "_v.*")
-    )
+    return _latest(raw, cols)
 
 
 def current_tests(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current specimen results: latest version per test_id, void dropped,
     NaN read as null, mix_code normalised."""
     wanted = list(columns or CURRENT_COLUMNS)
-    cur = latest_versions(raw, wanted).where(F.col("status") != "void")
+    if "status" in wanted:
+        cur = latest_versions(raw, wanted).where(F.col("status") != "void")
+    else:
+        raw = raw.withColumn("_void", F.col("status") == "void")
+        cur = _latest(raw, [*(c for c in wanted if c != "test_id"), "_void"]).where(~F.col("_void"))
     cur = nan_to_null(cur, [c for c in DOUBLE_COLUMNS if c in cur.columns])
     if "mix_code" in cur.columns:
         cur = cur.withColumn("mix_code", normalise_mix_code(F.col("mix_code")))

@@ -1,12 +1,15 @@
 """Scoring and certification against the exact predictive mixture over all
 posterior draws (computed directly in NumPy)."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
 
 import exact_mixture as ex
-from mixcert.plans import certification, validation
+from mixcert.operators import decision
+from mixcert.plans import certification, gaussian_process, validation
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +22,7 @@ def _by_id(cands: pd.DataFrame, values: np.ndarray) -> pd.Series:
     return pd.Series(values, index=cands["candidate_id"].to_numpy())
 
 
-def test_certify_candidates_within_allowed_error(spark, small_dir, exact):
+def test_certify_candidates_uses_every_draw(spark, small_dir, exact):
     cands, means = exact
     got = certification.decisions_frame(spark, small_dir).toPandas()
     complete = cands[ex.AMOUNTS + ["age"]].notna().all(axis=1).to_numpy()
@@ -32,8 +35,8 @@ def test_certify_candidates_within_allowed_error(spark, small_dir, exact):
         ok_ids = cands["candidate_id"][complete].to_numpy()
         bad_ids = cands["candidate_id"][~complete].to_numpy()
         r = g.loc[ok_ids]
-        assert np.all(np.abs(r.reliability_prob - R[ok_ids]) <= ex.tolerance(R[ok_ids].to_numpy()))
-        clear = np.abs(R[ok_ids] - 0.95) > ex.tolerance(R[ok_ids].to_numpy())
+        assert np.all(np.abs(r.reliability_prob - R[ok_ids]) <= 1e-6)
+        clear = np.abs(R[ok_ids] - 0.95) > 1e-6
         assert (r.approved[clear] == (R[ok_ids][clear] >= 0.95)).all()
         np.testing.assert_allclose(r.expected_strength, mean[ok_ids], rtol=1e-9)
         np.testing.assert_allclose(r.strength_std, std[ok_ids], rtol=1e-9)
@@ -159,3 +162,33 @@ def test_predictive_bands_order_and_band_ends(spark, small_dir):
             F = ex.mixture_cdf(mu, sigma, g[col].to_numpy())
             assert np.all(np.abs(F - p) <= 0.015), col
         np.testing.assert_allclose(g.pred_mean, mu.mean(axis=1), rtol=1e-9)
+
+
+def test_both_models_match_direct_evaluation(spark, small_dir, exact):
+    cands, means = exact
+    got = gaussian_process.certify_with_both_models(spark, small_dir).toPandas().set_index("candidate_id")
+    got = got.loc[cands["candidate_id"]]
+    read = lambda name: pd.read_parquet(os.path.join(small_dir, f"{name}.parquet")).query("model == 'gp_iso'")
+    info, feats, points = read("gp_models").iloc[0], read("gp_features").sort_values("position"), read("gp_points")
+    values = ex.features(cands)
+    scaled = lambda Z: Z / feats.length_scale.to_numpy()
+    X = scaled(np.column_stack([(values[f] - c) / s for f, c, s in zip(feats.feature, feats.center, feats.scale)]))
+    P = scaled(np.stack(points.x))
+    near = lambda A: info.amplitude * np.exp(-0.5 * ((A[:, None, :] - P[None]) ** 2).sum(axis=2))
+    k = near(X)
+    latent = info.amplitude - (k * np.linalg.solve(near(P) + info.noise * np.eye(len(P)), k.T).T).sum(axis=1)
+    z = (info.target_mean + info.target_sd * (k @ points.weight) - 35) / (info.target_sd * np.sqrt(latent + info.noise))
+    ok = cands[ex.AMOUNTS + ["age"]].notna().all(axis=1).to_numpy()
+    np.testing.assert_allclose(got.gp_reliability[ok], ex.phi_cdf(z[ok]), atol=1e-6)
+    np.testing.assert_allclose(got.blr_reliability[ok], ex.reliability(*means["blr_hier"], 35.0)[ok], atol=1e-6)
+    assert got[~ok][["blr_reliability", "gp_reliability", "agree", "cost"]].isna().all(axis=None)
+    assert not got[~ok][["blr_approved", "gp_approved"]].any(axis=None)
+
+
+def test_cost_frontier_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, "ab"[i % 3 > 0], float(rng.integers(8)), float(rng.integers(8))) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, plant string, cost double, lower_bound double")
+    got = {r["id"] for r in decision.cost_frontier(df, "plant", "id", 4).collect()}
+    beats = lambda o, r: o[1] == r[1] and o[2] <= r[2] and o[3] >= r[3] and o[2:] != r[2:]
+    assert got == {r[0] for r in rows if not any(beats(o, r) for o in rows)}
