@@ -105,3 +105,17 @@ def test_gp_jobs_on_the_tables(spark, small_dir):
     z = (cert.expected_strength[ok] - 35.0) / cert.strength_std[ok]
     exact = np.array([0.5 * math.erfc(-v / math.sqrt(2)) for v in z])
     assert np.all(np.abs(cert.reliability_prob[ok] - exact) <= 4 * np.sqrt(exact * (1 - exact) / 1000) + 0.002)
+
+
+def test_relevance_search_finds_the_feature_that_matters(spark):
+    rng = np.random.default_rng(2)
+    X = rng.normal(size=(400, 2))
+    rows = [(i, float(a), float(b), float(np.sin(2 * a))) for i, (a, b) in enumerate(X)]
+    df = spark.createDataFrame(rows + rows[:50], "id long, a double, b double, y double")
+    Z = gp.choose_inducing(df, ["a", "b"], "id", 40)
+    assert len(np.unique(Z, axis=0)) == 40
+    start, _ = gp.tune(df, ["a", "b"], "y", Z, 0.0, 1.0, restarts=5)
+    found = gp.relevance_search(df, ["a", "b"], "y", start)
+    assert found.bound > start.bound and found.lengthscales[1] > 4 * found.lengthscales[0]
+    again = gp.relevance_search(df, ["a", "b"], "y", found)
+    np.testing.assert_array_equal(again.lengthscales, found.lengthscales)
