@@ -274,6 +274,15 @@ def test_class_model_counts_and_held_out_gain(spark, docs, rows, empty):
     assert class_model.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark):
+    # Made-up texts in which rare words of two kinds have equal endings and differ only in the word before.
+    rng = random.Random(6)
+    line = lambda: " ".join(f"to v{rng.randrange(300)}xx the n{rng.randrange(300)}xx" for _ in range(20))
+    texts = spark.createDataFrame([(i, line(), i % 5 == 0) for i in range(400)], "doc_id long, text string, held_out boolean")
+    total = class_model.score_texts(texts, classes=5, frequent=40).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert total[0] > 0.75 * total[1]
+
+
 def test_pipeline_stages_return_documents(spark, small_dir):
     import corpus_pipeline
 
