@@ -24,7 +24,7 @@ LENGTH = 50
 GRAM = 24
 SORT_BYTES = 1 << 19
 LAST = np.iinfo(np.int64).max  # stands for a null id, which comes after all others
-_POSITION = 24
+_POSITION = 24  # bits of a hash that give way to the position in a block
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -116,6 +116,24 @@ def bounded_first_documents(text: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return found, firsts
 
 
+def anchor_places(grams: np.ndarray) -> np.ndarray:
+    """For each 50-byte string of a text, where its least-hashed gram begins.
+
+    Long texts are searched in blocks that overlap by a string, as a position must fit beside its hash.
+    """
+    width, bits = LENGTH - GRAM + 1, np.uint64(_POSITION)
+    places = np.empty(len(grams) - width + 1, np.int64)
+    for at in range(0, len(places), (1 << _POSITION) - width + 1):
+        block = grams[at : at + (1 << _POSITION)]
+        least, reach = (block >> bits << bits) | np.arange(len(block), dtype=np.uint64), 1
+        while reach < width:
+            step = min(reach, width - reach)
+            least = np.minimum(least[: len(least) - step], least[step:])
+            reach += step
+        places[at : at + len(least)] = (least & np.uint64((1 << _POSITION) - 1)).astype(np.int64) + at
+    return places
+
+
 class _Spans:
     """The 50-byte strings of a batch of texts, as spans of neighbours that share an anchor."""
 
@@ -131,21 +149,16 @@ class _Spans:
             return
         at = np.arange(n)
         grams = span_hashes(self.text, at, at + GRAM)
-        least = (grams >> np.uint64(_POSITION) << np.uint64(_POSITION)) | at.astype(np.uint64)
-        width, reach = LENGTH - GRAM + 1, 1
-        while reach < width:
-            step = min(reach, width - reach)
-            least = np.minimum(least[: len(least) - step], least[step:])
-            reach += step
+        place = anchor_places(grams)
         doc = np.repeat(np.arange(len(self.ids)), np.diff(self.offsets))[:strings]
         whole = np.arange(strings) + LENGTH <= self.offsets[doc + 1]
         begins = whole.copy()
-        begins[1:] &= (least[1:] != least[:-1]) | ~whole[:-1] | (doc[1:] != doc[:-1])
+        begins[1:] &= (place[1:] != place[:-1]) | ~whole[:-1] | (doc[1:] != doc[:-1])
         ends = whole.copy()
         ends[:-1] &= begins[1:] | ~whole[1:]
         self.start, self.stop = np.flatnonzero(begins), np.flatnonzero(ends) + LENGTH
         self.doc = doc[self.start]
-        self.anchor = grams[(least[self.start] & np.uint64((1 << _POSITION) - 1)).astype(np.int64)]
+        self.anchor = grams[place[self.start]]
 
     def anchors(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each document's distinct anchors sorted by bucket, their buckets, and the one of each span."""

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,6 +234,19 @@ def test_repeats_match_all_strings(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_anchors_of_texts_longer_than_a_block(monkeypatch):
+    monkeypatch.setattr(repeats, "_POSITION", 10)
+    rng = np.random.default_rng(3)
+    text, passage = rng.integers(97, 123, 5000, np.uint8), slice(3000, 3200)
+    spans = lambda t: repeats._Spans(
+        {"bytes": len(t), "text": pa.compress(t.tobytes(), "zstd", asbytes=True), "offsets": np.array([0, len(t)]).tobytes(), "ids": np.zeros(1, np.int64).tobytes()}
+    )
+    whole, part = spans(text), spans(text[passage])
+    strings = lambda s, shift: {(a + k + shift, x) for a, b, x in zip(s.start, s.stop, s.anchor) for k in range(b - a - repeats.LENGTH + 1)}
+    assert len(strings(whole, 0)) == 5000 - repeats.LENGTH + 1
+    assert strings(part, passage.start) <= strings(whole, 0)
+
+
 def test_suffix_order_is_sorted():
     rng = np.random.default_rng(0)
     for n in range(60):
