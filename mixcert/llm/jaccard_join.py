@@ -1,8 +1,8 @@
 """Similarity join of documents on word n-grams, by chosen paths.
 
-Each run sends a document down one path of a tree: at every node a token that the
+Each run sends a document down one path of a tree: at every level a token that the
 run samples from the document's n-grams decides the branch, so similar documents
-tend to stay together. Buckets that are small enough are compared pair by pair,
+tend to stay together. No two runs or levels share a min-hash, so that their chances are independent. Buckets that are small enough are compared pair by pair,
 larger ones are split further. Runs repeat until similar pairs have met with the
 target recall. No pair is ever a row: a pair counts in the first run that brings
 it together, and only counts and group members leave a bucket.
@@ -48,23 +48,23 @@ def shingle_sets(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarr
 
 def _profile(width: int, runs: int):
     """Per text: digest, number of n-grams, one byte of each min-hash, and the path of each run."""
-    factors = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
+    coordinates = max(COORDINATES, runs * DEPTH)
+    factors = mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | np.uint64(1)
 
     def profile(batches):
         for part in slices(batches, "text"):
             grams, begin = shingle_sets(part, width)
             full = np.flatnonzero(np.diff(begin))
-            least = np.zeros((part.num_rows, COORDINATES), np.uint64)
+            least = np.zeros((part.num_rows, coordinates), np.uint64)
             if len(full):
                 for c, factor in enumerate(factors):
                     least[full, c] = np.minimum.reduceat(grams * factor, begin[full])
             least = mix(least)
-            paths, rows = np.zeros((part.num_rows, runs, DEPTH), np.uint64), np.arange(part.num_rows)
+            paths = np.zeros((part.num_rows, runs, DEPTH), np.uint64)
             for run in range(runs):
                 node = np.full(part.num_rows, run + 1, np.uint64)
                 for level in range(DEPTH):
-                    sampled = (mix(node + np.uint64(level)) % np.uint64(COORDINATES)).astype(np.int64)
-                    node = mix(node * np.uint64(31) + least[rows, sampled])
+                    node = mix(node * np.uint64(31) + least[:, run * DEPTH + level])
                     paths[:, run, level] = node
             texts = part.column("text").cast(pa.binary()).to_pylist()
             yield pa.RecordBatch.from_arrays(

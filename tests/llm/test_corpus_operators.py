@@ -201,6 +201,18 @@ def test_similar_documents_match_all_pairs(docs, rows, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_runs_of_the_join_meet_independently():
+    rng, runs = np.random.default_rng(8), jaccard_join.runs_needed(0.8, 0.999)
+    texts = []
+    for _ in range(4000):  # made-up pairs of texts that share 16 of 20 words
+        words = [f"w{x}" for x in rng.integers(0, 1 << 40, 20)]
+        texts += [" ".join(words[:18]), " ".join(words[:16] + words[18:])]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    paths = np.concatenate([np.array(b.column("paths").to_pylist()) for b in jaccard_join._profile(1, runs)([batch])])
+    first = (paths[::2] == paths[1::2])[:, :: jaccard_join.DEPTH].astype(float)
+    assert np.abs(np.corrcoef(first.T) - np.eye(runs)).max() < 0.1
+
+
 def test_resharding_moves_the_fewest_bytes(spark, docs, empty):
     old = docs.withColumn("old_shard", (F.col("doc_id") % 3).cast("int"))
     placed = sharding.assign_shards(old, 5)
