@@ -34,9 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too, with any character that this splits."""
-    text = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))).otherwise(text)
-    left = remove_repeats(docs).withColumn("text", text)
+    left = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

@@ -314,7 +314,7 @@ def _sort_spans(table: pa.Table) -> pa.Table:
     return _rows(bucket=table.column("bucket").to_pylist(), batch=table.column("batch").to_pylist(), masks=[m.tobytes() for m in parts])
 
 
-def _cut(buckets: int):
+def _cut(buckets: int, whole_characters: bool):
     def cut(texts: pa.Table, flags: pa.Table) -> pa.Table:
         row = texts.to_pylist()[0]
         spans = _Spans(row)
@@ -333,6 +333,11 @@ def _cut(buckets: int):
                 gone[hit] += 1
                 gone[hit + LENGTH] -= 1
         gone = np.cumsum(gone[:-1]) > 0
+        if whole_characters and gone.any():
+            begins = text & 0xC0 != 0x80
+            begins[offsets[:-1][offsets[:-1] < len(text)]] = True
+            begins = np.flatnonzero(begins)
+            gone = np.repeat(np.logical_or.reduceat(gone, begins), np.diff(np.append(begins, len(text))))
         before = np.concatenate([[0], np.cumsum(gone)])
         first = gone.copy()
         first[1:] &= ~gone[:-1]
@@ -351,13 +356,14 @@ def _cut(buckets: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document with a smaller id.
 
     Texts are taken as UTF-8 bytes (null: none) and strings never cross documents; what counts is the
     input, not what is left of it. ``text`` gives way to ``n_bytes``, ``n_removed``, ``n_spans``
     (unbroken removed runs) and ``kept`` (the remaining bytes); other columns stay, but for ones with
     these names. A null ``doc_id`` comes after all others, and rows with one id never remove each other.
+    With ``whole_characters``, a character that loses a byte is removed as a whole.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -377,7 +383,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     masks = spans.groupBy("bucket").applyInArrow(_sort_spans, "bucket int, batch long, masks binary")
     flags = flags.join(masks, ["bucket", "batch"], "left")
     kept = with_fields(docs.drop("text").schema, "n_bytes long, n_removed long, n_spans long, kept binary")
-    return texts.groupBy("batch").cogroup(flags.groupBy("batch")).applyInArrow(_cut(buckets), kept)
+    return texts.groupBy("batch").cogroup(flags.groupBy("batch")).applyInArrow(_cut(buckets, whole_characters), kept)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

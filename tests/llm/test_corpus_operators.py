@@ -309,6 +309,16 @@ def test_rare_words_are_classed_by_their_neighbours(spark):
     assert total[0] > 0.75 * total[1]
 
 
+def test_cut_passages_leave_other_characters(spark):
+    import corpus_pipeline
+
+    # Made-up texts: é and è share their first byte, and the second text holds a replacement character of its own.
+    passage = "a passage that stands in both of these texts, word for word"
+    texts = [(1, passage + "é one"), (2, "odd � sign " + passage + "è two")]
+    left = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: texts[0][1], 2: "odd � sign  two"}
+
+
 def test_pipeline_stages_return_documents(spark, small_dir):
     import corpus_pipeline
 
