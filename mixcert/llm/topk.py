@@ -17,12 +17,13 @@ from mixcert.session import ship_package, table_path
 QUERY_ROWS = 2048
 BLOCK_ROWS = 4096
 FAN_IN = 16
-_BLOCK = "side int, ids binary, width int, vectors binary"
-_LISTS = "side int, shard int, query binary, vec binary, score binary"
+_BLOCK = "side int, first long, ids binary, width int, vectors binary"
+_LISTS = "side int, shard int, row binary, query binary, vec binary, score binary"
 
 
 def _pack(rows_per_block: int):
     def pack(batches):
+        first = 0
         for batch in batches:
             for at in range(0, batch.num_rows, rows_per_block):
                 part = batch.slice(at, rows_per_block)
@@ -33,11 +34,12 @@ def _pack(rows_per_block: int):
                 matrix[np.arange(width) < widths[:, None]] = vectors.flatten().to_numpy()
                 ids = part.column("id").to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_pydict(
-                    {"side": [batch.column("side")[0].as_py()], "ids": [ids.tobytes()], "width": [width],
+                    {"side": [batch.column("side")[0].as_py()], "first": [first], "ids": [ids.tobytes()], "width": [width],
                      "vectors": [matrix.tobytes()]},
-                    schema=pa.schema([("side", pa.int32()), ("ids", pa.binary()), ("width", pa.int32()),
-                                      ("vectors", pa.binary())]),
+                    schema=pa.schema([("side", pa.int32()), ("first", pa.int64()), ("ids", pa.binary()),
+                                      ("width", pa.int32()), ("vectors", pa.binary())]),
                 )
+                first += part.num_rows
 
     return pack
 
@@ -59,11 +61,11 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
 
 
-def _lists(side: int, shard: int, query, vec, score) -> pa.RecordBatch:
-    rows = {"side": [side], "shard": [shard], "query": [query.tobytes()], "vec": [vec.tobytes()],
+def _lists(side: int, shard: int, row, query, vec, score) -> pa.RecordBatch:
+    rows = {"side": [side], "shard": [shard], "row": [row.tobytes()], "query": [query.tobytes()], "vec": [vec.tobytes()],
             "score": [score.tobytes()]}
-    kinds = [("side", pa.int32()), ("shard", pa.int32()), ("query", pa.binary()), ("vec", pa.binary()),
-             ("score", pa.binary())]
+    kinds = [("side", pa.int32()), ("shard", pa.int32()), ("row", pa.binary()), ("query", pa.binary()),
+             ("vec", pa.binary()), ("score", pa.binary())]
     return pa.RecordBatch.from_pydict(rows, schema=pa.schema(kinds))
 
 
@@ -83,7 +85,7 @@ def _search(k: int):
                     least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else scores.min(axis=1)
                     q, c = np.nonzero((scores >= least[:, None]) & (scores > np.iinfo(np.int64).min))
                     best = best_of(q, ids[c], scores[q, c], k)
-                    found.append((queries[at + q[best]], ids[c[best]], scores[q[best], c[best]]))
+                    found.append((row["q_first"] + at + q[best], queries[at + q[best]], ids[c[best]], scores[q[best], c[best]]))
                 yield _lists(row["q_side"], row["shard"], *map(np.concatenate, zip(*found)))
 
     return tile
@@ -91,8 +93,8 @@ def _search(k: int):
 
 def _merge(k: int):
     def merge(table: pa.Table) -> pa.Table:
-        arrays = [np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("query", "vec", "score")]
-        best = best_of(*arrays, k)
+        arrays = [np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("row", "query", "vec", "score")]
+        best = best_of(arrays[0], *arrays[2:], k)
         side, shard = table.column("side")[0].as_py(), table.column("shard")[0].as_py()
         return pa.Table.from_batches([_lists(side, shard, *(a[best] for a in arrays))])
 
@@ -104,7 +106,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     Both inputs have ``id`` (long) and ``vector`` (array of long); rows with a null in either take no
     part, and vectors of unequal length are compared over the components that both have. Returns
-    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id.
+    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id. Queries equal in
+    id and vector count as one; where vectors differ under one id, each has a list of its own. Every row
+    of ``candidates`` is a candidate, also where ids repeat.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -114,8 +118,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
         return rows.select(F.spark_partition_id().alias("side"), "id", "vector").mapInArrow(_pack(size), _BLOCK)
 
     tiles = queries.where("id is not null").count() // QUERY_ROWS + 1
-    asked = blocks(queries.repartition(tiles, "id"), QUERY_ROWS).select(
-        F.col("side").alias("q_side"), F.col("ids").alias("q_ids"), F.col("width").alias("q_width"),
+    # Sorted, so that a task that runs again gives rows the same numbers.
+    asked = queries.select("id", "vector").distinct().repartition(tiles, "id").sortWithinPartitions("id", "vector")
+    asked = blocks(asked, QUERY_ROWS).select(
+        F.col("side").alias("q_side"), F.col("first").alias("q_first"), F.col("ids").alias("q_ids"), F.col("width").alias("q_width"),
         F.col("vectors").alias("q_vectors"),
     )
     shards = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -133,8 +139,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     def unpack(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                query, vec, score = (np.frombuffer(row[c], np.int64) for c in ("query", "vec", "score"))
-                rank = np.arange(len(query)) - np.searchsorted(query, query) + 1
+                number, query, vec, score = (np.frombuffer(row[c], np.int64) for c in ("row", "query", "vec", "score"))
+                rank = np.arange(len(query)) - np.searchsorted(number, number) + 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query), pa.array(rank.astype(np.int32)), pa.array(vec), pa.array(score)],
                     names=["query_id", "rank", "vec_id", "score"],

@@ -281,6 +281,13 @@ def test_top_k_matches_all_products(spark):
     assert topk.top_k(table.limit(0), table, 5).count() == 0
 
 
+def test_top_k_of_repeated_query_ids(spark):
+    stored = spark.createDataFrame([(i, [i, 10 - i]) for i in range(10)], "id long, vector array<long>")
+    asked = spark.createDataFrame([(99, [1, 0]), (99, [1, 0]), (99, [0, 1])], "id long, vector array<long>")
+    found = sorted((r["rank"], r["vec_id"]) for r in topk.top_k(asked, stored, 3).collect())
+    assert found == [(1, 0), (1, 9), (2, 1), (2, 8), (3, 2), (3, 7)]
+
+
 def test_class_model_counts_and_held_out_gain(spark, docs, rows, empty):
     held = docs.select("doc_id", "text", (F.col("doc_id") % 7 == 2).alias("held_out"))
     lower = lambda t: re.sub(rb"[A-Z]", lambda m: m[0].lower(), (t or "").encode()).split() + [None]
