@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from mixcert.llm.batches import with_fields
+from mixcert.llm.hot_keys import join_counted
 from mixcert.session import freeze, ship_package
 
 SPACES = " \t\n\x0b\x0c\r"
-HOT_SHARE = 1000  # a signature of more than one in so many conversations is looked up, not shuffled
 REROLE, DELETE, INSERT, COMPLETE = 3, 4, 3, 3
 NAMES = {"u": "user", "a": "assistant"}
 # States of the grammar: nothing yet, after the system turn, after a user turn, after an assistant turn.
@@ -183,13 +183,7 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     distinct = found.groupBy("signature").agg(F.count("*").alias("n"))
     distinct = distinct.repartitionByRange(F.reverse("signature")).sortWithinPartitions(F.reverse("signature"))
     solved = freeze(distinct.mapInArrow(_solve, "signature string, n long, cost long, audit string"))
-    total = solved.agg(F.sum("n")).first()[0] or 0
-    hot = F.col("n") * HOT_SHARE > total
-    common = found.join(F.broadcast(solved.where(hot).drop("n")), "signature", "left")  # fewer than HOT_SHARE rows
-    others = common.where("audit is null").drop("cost", "audit").join(solved.where(~hot).drop("n"), "signature")
-    return common.where("audit is not null").unionByName(others).select(
-        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "signature", "cost", "audit"
-    )
+    return join_counted(found, solved, "signature", F.xxhash64("conv_id").cast("string"))
 
 
 def _apply(schema: pa.Schema):

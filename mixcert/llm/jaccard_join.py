@@ -10,12 +10,11 @@ it together, and only counts and group members leave a bucket.
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcert.llm.batches import hash_runs, mix, slices, text_bytes, whole_groups, windows
@@ -47,12 +46,13 @@ def shingle_sets(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _profile(width: int, runs: int):
-    """Per text: digest, number of n-grams, one byte of each min-hash, and the path of each run."""
+    """Per text: number of n-grams, one byte of each min-hash, and the path of each run."""
     coordinates = max(COORDINATES, runs * DEPTH)
     factors = mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | np.uint64(1)
 
     def profile(batches):
         for part in slices(batches, "text"):
+            others = [c for c in part.schema.names if c != "text"]
             grams, begin = shingle_sets(part, width)
             full = np.flatnonzero(np.diff(begin))
             least = np.zeros((part.num_rows, coordinates), np.uint64)
@@ -66,16 +66,14 @@ def _profile(width: int, runs: int):
                 for level in range(DEPTH):
                     node = mix(node * np.uint64(31) + least[:, run * DEPTH + level])
                     paths[:, run, level] = node
-            texts = part.column("text").cast(pa.binary()).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id"),
-                    pa.array([hashlib.md5(t or b"").digest() for t in texts], pa.binary()),
+                    *(part.column(c) for c in others),
                     pa.array(np.diff(begin)),
                     pa.array([bytes(x) for x in least.astype(np.uint8)], pa.binary()),
                     pa.array(paths.view(np.int64).reshape(part.num_rows, -1).tolist(), pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "digest", "grams", "sketch", "paths"],
+                names=[*others, "grams", "sketch", "paths"],
             )
 
     return profile
@@ -85,7 +83,7 @@ def _leaves(texts: DataFrame, runs: int) -> DataFrame:
     """One row per text and run with the bucket it ends in, for buckets with company: ``run``,
     ``leaf``, and ``tile``, ``part`` and ``within``, which cut up buckets that no level makes small."""
     rows = texts.where("grams > 0").select(
-        "doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.slice("paths", r * DEPTH + 1, DEPTH))).alias("run", "path")
+        "text_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.slice("paths", r * DEPTH + 1, DEPTH))).alias("run", "path")
     )
     leaf = F.element_at("path", DEPTH)
     for level in range(1, DEPTH):
@@ -94,15 +92,15 @@ def _leaves(texts: DataFrame, runs: int) -> DataFrame:
         rows = rows.join(large.drop("count").withColumn(f"large{level}", F.lit(True)), node == F.col(f"node{level}"), "left")
     for level in range(DEPTH - 1, 0, -1):
         leaf = F.when(F.col(f"large{level}").isNull(), F.element_at("path", level)).otherwise(leaf)
-    rows = rows.select("doc_id", "run", leaf.alias("leaf"))
+    rows = rows.select("text_id", "run", leaf.alias("leaf"))
     sizes = rows.groupBy("leaf").count().where("count > 1")
     rows = rows.join(sizes, "leaf").withColumn("parts", F.ceil(F.col("count") / BUCKET_ROWS).cast("int"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    part = F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int")
     rows = rows.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.when(F.col("parts") == 1, F.col("leaf")).otherwise(
         F.xxhash64("leaf", F.least("part", "other"), F.greatest("part", "other"))
     )
-    return rows.select("doc_id", "run", "leaf", tile.alias("tile"), "part", (F.col("part") == F.col("other")).alias("within"))
+    return rows.select("text_id", "run", "leaf", tile.alias("tile"), "part", (F.col("part") == F.col("other")).alias("within"))
 
 
 def _matrix(column: pa.ChunkedArray, kind: str) -> np.ndarray:
@@ -179,7 +177,7 @@ def _links(threshold: float):
         for table in whole_groups(batches, "tile", 1):
             tile = table.column("tile").to_numpy()
             run, part = table.column("run").to_numpy(), table.column("part").to_numpy()
-            ids, copies = table.column("doc_id").to_numpy(), table.column("copies").to_numpy()
+            ids, copies = table.column("text_id").to_numpy(), table.column("copies").to_numpy()
             leaves = np.array(table.column("leaves").to_pylist())
             sets = [np.frombuffer(s, np.uint64) for s in table.column("grams").to_pylist()]
             cuts = np.flatnonzero(np.diff(tile, prepend=tile[0] - 1, append=tile[-1] - 1))
@@ -209,80 +207,128 @@ def _links(threshold: float):
                 out.append((ids[a:b][some], group[some], (linked @ copies[a:b])[some], linked.sum(axis=1)[some]))
             if out:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)], names=["doc_id", "other", "links", "texts"]
+                    [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)], names=["text_id", "other", "links", "texts"]
                 )
 
     return count
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """Smallest id (``group``) of the connected component of each ``doc_id``, given rows that link it
+    """Smallest id (``group``) of the connected component of each ``text_id``, given rows that link it
     to ``other``. Each round takes over the smallest group of the neighbours and then that group's own."""
-    edges = links.select("doc_id", "other").where("doc_id != other").distinct()
-    edges = freeze(edges.union(edges.select("other", "doc_id")).distinct())
-    groups = freeze(edges.groupBy("doc_id").agg(F.least("doc_id", F.min("other")).alias("group")))
+    edges = links.select("text_id", "other").where("text_id != other").distinct()
+    edges = freeze(edges.union(edges.select("other", "text_id")).distinct())
+    groups = freeze(edges.groupBy("text_id").agg(F.least("text_id", F.min("other")).alias("group")))
     while True:
-        near = edges.join(groups.select(F.col("doc_id").alias("other"), F.col("group").alias("seen")), "other")
-        near = near.groupBy("doc_id").agg(F.min("seen").alias("seen"))
-        step = groups.join(near, "doc_id").select("doc_id", "group", F.least("group", "seen").alias("next"))
-        top = groups.select(F.col("doc_id").alias("next"), F.col("group").alias("above"))
-        step = freeze(step.join(top, "next").select("doc_id", "group", F.least("next", "above").alias("next")))
+        near = edges.join(groups.select(F.col("text_id").alias("other"), F.col("group").alias("seen")), "other")
+        near = near.groupBy("text_id").agg(F.min("seen").alias("seen"))
+        step = groups.join(near, "text_id").select("text_id", "group", F.least("group", "seen").alias("next"))
+        top = groups.select(F.col("text_id").alias("next"), F.col("group").alias("above"))
+        step = freeze(step.join(top, "next").select("text_id", "group", F.least("next", "above").alias("next")))
         if step.where("next < group").isEmpty():
             return groups
-        groups = step.select("doc_id", F.col("next").alias("group"))
+        groups = step.select("text_id", F.col("next").alias("group"))
 
 
-def similar_documents(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.999
-) -> DataFrame:
-    """Group documents whose word n-grams have a Jaccard similarity of at least ``threshold``.
+def _text_hashes() -> list[Column]:
+    text = F.coalesce("text", F.lit(""))
+    return [F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")]
 
-    Returns per row of ``docs`` (columns ``doc_id`` and ``text``): ``doc_id``, ``class_id`` (smallest id
-    among all documents that links lead to), ``n_links`` (other documents that are similar, copies
-    included) and ``n_linked_texts`` (different texts among them). Equal texts are compared once, as
-    one. Texts without words are only alike among themselves; a null text counts as empty.
+
+def group_texts(docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.999) -> tuple[DataFrame, DataFrame]:
+    """The documents with two hashes ``a`` and ``b`` of their text, and the groups of the distinct texts.
+
+    The latter has per text ``a``, ``b``, ``first`` (its smallest ``doc_id``), ``copies``, ``group``, ``links`` and
+    ``texts`` (see ``similar_documents``). Texts have numbers of their own, so ids may repeat or be null.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     runs = runs_needed(threshold, recall)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = freeze(docs.mapInArrow(
-        _profile(width, runs), "doc_id long, digest binary, grams long, sketch binary, paths array<long>"
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    profiles = freeze(docs.select("doc_id", "text", *_text_hashes()).mapInArrow(
+        _profile(width, runs), "doc_id long, a long, b long, grams long, sketch binary, paths array<long>"
     ))
-    texts = profiles.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("grams").alias("grams"),
+    texts = profiles.groupBy("a", "b").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.any_value("grams").alias("grams"),
         F.any_value("sketch").alias("sketch"), F.any_value("paths").alias("paths"),
     )
-    texts = freeze(texts)
-    leaves = freeze(_leaves(texts.where("doc_id is not null"), runs))
+    texts = freeze(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    leaves = freeze(_leaves(texts, runs))
     by_run = F.map_from_entries(F.collect_set(F.struct("run", "leaf")))
-    places = leaves.groupBy("doc_id").agg(by_run.alias("met")).select(
-        "doc_id",
+    places = leaves.groupBy("text_id").agg(by_run.alias("met")).select(
+        "text_id",
         F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.try_element_at("met", r), F.lit(0).cast("long"))).alias("leaves"),
     )
-    members = leaves.join(places.join(texts.select("doc_id", "copies", "sketch"), "doc_id"), "doc_id")
-    fields = "doc_id long, run int, leaf long, tile long, part int, within boolean, leaves array<long>, copies long"
+    members = leaves.join(places.join(texts.select("text_id", "copies", "sketch"), "text_id"), "text_id")
+    fields = "text_id long, run int, leaf long, tile long, part int, within boolean, leaves array<long>, copies long"
     members = members.repartition("tile").sortWithinPartitions("tile").select(
-        "doc_id", "run", "leaf", "tile", "part", "within", "leaves", "copies", "sketch"
+        "text_id", "run", "leaf", "tile", "part", "within", "leaves", "copies", "sketch"
     )
     close = freeze(members.mapInArrow(_candidates(threshold), fields))
-    wanted = broadcast_if_small(close.select("doc_id").distinct(), MOST_BROADCAST)
-    sets = docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets(width), "doc_id long, grams binary")
+    wanted = freeze(texts.join(close.select("text_id").distinct(), "text_id", "left_semi").select("text_id", "a", F.col("b").alias("other_hash")))
+    sets = docs.select("text", *_text_hashes()).join(broadcast_if_small(wanted, MOST_BROADCAST), "a").where("b = other_hash")
+    sets = sets.select("text_id", "text").dropDuplicates(["text_id"]).mapInArrow(_sets(width), "text_id long, grams binary")
     links = freeze(
-        close.join(sets, "doc_id").repartition("tile").sortWithinPartitions("tile")
-        .mapInArrow(_links(threshold), "doc_id long, other long, links long, texts long")
+        close.join(sets, "text_id").repartition("tile").sortWithinPartitions("tile")
+        .mapInArrow(_links(threshold), "text_id long, other long, links long, texts long")
     )
-    counts = links.groupBy("doc_id").agg(F.sum("links").alias("links"), F.sum("texts").alias("texts"))
-    classes = texts.select("digest", "copies", F.col("doc_id").alias("first"))
-    classes = classes.join(counts.withColumnRenamed("doc_id", "first"), "first", "left")
-    classes = classes.join(connected(links).withColumnRenamed("doc_id", "first"), "first", "left")
-    return profiles.select("doc_id", "digest").join(classes, "digest").select(
+    counts = links.groupBy("text_id").agg(F.sum("links").alias("links"), F.sum("texts").alias("texts"))
+    classes = texts.select("a", "b", "text_id", "copies", "first").join(counts, "text_id", "left").join(connected(links), "text_id", "left")
+    classes = classes.select("a", "b", "first", "copies", F.coalesce("group", "text_id").alias("group"), "links", "texts")
+    return profiles.select("doc_id", "a", "b"), freeze(classes)
+
+
+def similar_documents(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.999
+) -> DataFrame:
+    """Group documents whose word n-grams have a Jaccard similarity of at least ``threshold``.
+
+    Returns per row of ``docs`` (columns ``doc_id`` and ``text``): ``doc_id``, ``class_id`` (smallest id
+    among all documents that links lead to), ``n_links`` (other documents that are similar, copies
+    included) and ``n_linked_texts`` (different texts among them). Equal texts are compared once, as
+    one. Texts without words are only alike among themselves; a null text counts as empty.
+
+    Every row is a document of its own, also where ids repeat or are null; ``class_id`` is null only if
+    no document of the group has an id.
+    """
+    rows, texts = group_texts(docs, threshold, width, recall)
+    linked = texts.where("links is not null")
+    names = linked.groupBy("group").agg(F.min("first").alias("class_id"))
+    classes = linked.join(names, "group").select("a", "b", "class_id").unionByName(
+        texts.where("links is null").select("a", "b", F.col("first").alias("class_id"))
+    )
+    return rows.join(texts.join(classes, ["a", "b"]), ["a", "b"]).select(
         "doc_id",
-        F.coalesce("group", "first").alias("class_id"),
+        "class_id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("texts", F.lit(0)).alias("n_linked_texts"),
     )
 
 
+def one_of_each_group(docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.999) -> DataFrame:
+    """The rows of ``docs``, one for each group of near duplicates: that with the smallest id (nulls last).
+
+    Of different texts under this id one is chosen by a hash, and of equal rows one stays.
+    """
+    rows, texts = group_texts(docs, threshold, width, recall)
+    rank = F.struct(F.col("first").isNull().alias("unnamed"), "first", "a", "b")
+    best = texts.where("links is not null").groupBy("group").agg(F.min(rank).alias("best")).select("best.a", "best.b")
+    beaten = texts.where("links is not null").join(best, ["a", "b"], "left_anti")
+    # Texts that need a decision: those that go, and those of which only one copy stays.
+    known = beaten.withColumn("keep", F.lit(False)).unionByName(
+        texts.where("copies > 1").join(beaten, ["a", "b"], "left_anti").withColumn("keep", F.lit(True))
+    )
+    known = freeze(known.select(F.col("a").alias("_a"), F.col("b").alias("_b"), "first", "keep"))
+    known = broadcast_if_small(known.select("_a", F.struct("_b", "first", "keep").alias("_known")), MOST_BROADCAST)
+    text = _text_hashes()
+    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), *text).join(
+        known, (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_known._b")), "left"
+    )
+    single = marked.where("_known is null").select("row.*")
+    copied = marked.where("_known.keep and id <=> _known.first").dropDuplicates(["a", "b"]).select("row.*")
+    return single.unionByName(copied)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: five-word n-grams, similarity 0.8 or more."""
     return similar_documents(spark.read.parquet(table_path(data_dir, "documents")))

@@ -38,8 +38,11 @@ def _grams(data: np.ndarray, offsets: np.ndarray, runs) -> list[tuple[np.ndarray
     hashes, _, _, firsts = runs
     shift = np.uint64(64 - BITS + 2)
     pairs, at = windows(hashes, firsts, 2)
-    padded = np.concatenate([data, np.zeros(3, np.uint8)])
-    code = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 4)).view("<u4")[:, 0]
+    padded = np.concatenate([data, np.zeros(4, np.uint8)])
+    code = np.lib.stride_tricks.sliding_window_view(padded, 4).copy().view("<u4")[:-1, 0]
+    ends, starts = offsets[1:], offsets[:-1]
+    for left in (1, 2, 3):  # the last n-grams of a text end with it, whatever follows
+        code[ends[ends - left >= starts] - left] &= (1 << 8 * left) - 1
     chars = (code.astype(np.uint64) * _SPREAD >> shift).astype(np.int32)
     room = 1 << (BITS - 2)
     return [
@@ -137,11 +140,15 @@ def fit_quality_model(
     return model | fit_probability(np.array([r["margin"] for r in seen]), np.array([r["label"] for r in seen]))
 
 
-def fit_probability(margin: np.ndarray, label: np.ndarray) -> dict:
-    """Slope and shift that turn margins into probabilities, by Newton steps with smoothed targets."""
+def fit_probability(margin: np.ndarray, label: np.ndarray, share: float = 0.5) -> dict:
+    """Slope and shift that turn margins into probabilities, by Newton steps with smoothed targets.
+
+    Where all labels agree, the margin is only shifted, so that a margin of 0 has the label's smoothed
+    share; ``share`` is what counts as its share before any label is seen.
+    """
     good, bad = (label == 1).sum(), (label != 1).sum()
     if not good or not bad:
-        return {"slope": 1.0, "shift": 0.0}
+        return {"slope": 1.0, "shift": float(np.log((good + 2 * share) / (bad + 2 * (1 - share))))}
     target = np.where(label == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     x, theta, prior = np.stack([margin, np.ones(len(margin))], 1), np.array([1.0, 0.0]), np.array([1.0, 0.0])
 

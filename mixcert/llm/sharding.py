@@ -116,18 +116,30 @@ def plan_transfers(blocks: list[tuple[int, int, int, int]], shards: int) -> dict
     return runs
 
 
+_KEY = ["size", "id", "version"]
+
+
+def _copy_numbers(ranked: DataFrame, cuts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys of rows that have copies and at whose first or a later copy a cut falls, and the cuts with
+    the number of copies (``copy``) that stay before each."""
+    same = ["old", *_KEY]
+    firsts = ranked.join(F.broadcast(cuts.select(*same).distinct()), same).groupBy(*same)
+    firsts = freeze(firsts.agg(F.min("place").alias("first"), F.count("*").alias("copies")))
+    return firsts.where("copies > 1").select(*same), cuts.join(F.broadcast(firsts), same).withColumn("copy", F.col("place") - F.col("first"))
+
+
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Replace ``old_shard`` by ``shard``, so that rows per new shard differ by one at most and the
     fewest bytes change their shard.
 
-    ``docs`` has ``doc_id``, ``text`` and ``old_shard`` (from 0; null: no shard yet, as for new rows).
-    Rows that are equal in id and size stay together, so counts can differ by more where ids repeat.
+    ``docs`` has ``doc_id``, ``text`` and ``old_shard`` (from 0; null: no shard yet, as for new rows). Its
+    other columns stay, except one named ``shard``. Equal rows may be dealt to several shards.
     """
+    spark = docs.sparkSession
     old = F.coalesce(F.col("old_shard").cast("int"), F.lit(shards + (1 << 20)))
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-    key = F.struct((-size).alias("size"), F.coalesce("doc_id", F.lit(-(1 << 62))).alias("id"))
-    narrow = docs.select(old.alias("old"), key.alias("key")).select("old", "key.*")
-    ranked = freeze(global_row_number(narrow, ["size", "id"], ["old"], out_col="place"))
+    key = F.struct((-size).alias("size"), F.coalesce("doc_id", F.lit(-(1 << 62))).alias("id"), F.xxhash64("text").alias("version"))
+    ranked = freeze(global_row_number(docs.select(old.alias("old"), key.alias("key")).select("old", "key.*"), _KEY, ["old"], out_col="place"))
     block = F.floor(F.log2(-F.col("size"))).cast("int")
     blocks = ranked.groupBy("old", block.alias("block")).agg(F.count("*").alias("rows"), -F.sum("size"))
     runs = plan_transfers([tuple(r) for r in blocks.orderBy("old", F.desc("block")).collect()], shards)
@@ -139,34 +151,40 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         for step, (new, rows) in enumerate(run):
             cuts.append((shard, place, step, new))
             place += rows
-    spark = docs.sparkSession
     cuts = spark.createDataFrame(cuts, "old int, place long, step int, new int")
-    found = ranked.join(F.broadcast(cuts), ["old", "place"]).groupBy("old").agg(
-        F.array_sort(F.collect_list(F.struct("step", "size", "id", "new"))).alias("runs")
-    )
+    cuts = freeze(ranked.join(F.broadcast(cuts), ["old", "place"]))
+    copied, cuts = _copy_numbers(ranked, cuts)
+    found = cuts.groupBy("old").agg(F.array_sort(F.collect_list(F.struct("step", *_KEY, "copy", "new"))).alias("runs"))
     found = spark.createDataFrame(found.collect(), found.schema)
-    row = docs.select(F.struct("*").alias("row"), old.alias("old"), key.alias("key"))
-    passed = F.filter("runs", lambda r: F.struct(r["size"], r["id"]) <= F.col("key"))
-    placed = row.join(F.broadcast(found), "old").select(
-        "row", F.element_at(passed, -1)["new"].alias("shard")
-    )
-    return placed.select("row.*", "shard").drop("old_shard")
-
 
-def write_shards(docs: DataFrame, folder: str, files: int = 1) -> DataFrame:
-    """Write rows by their ``shard``, each in about ``files`` files, and read them back with ``slot``,
-    their place in the shard from 0 without gaps."""
-    part = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(files))
-    docs.repartition("shard", part).write.partitionBy("shard").parquet(folder)
-    schema = with_fields(docs.drop("shard").schema, "shard int")
-    rows = docs.sparkSession.read.schema(schema).parquet(folder)
-    rows = rows.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("shard", "old_shard")]).alias("row"), old.alias("old"), key.alias("key"))
+    rows = rows.select("row", "old", *[F.col("key")[c].alias(c) for c in _KEY], F.lit(0).cast("long").alias("copy"))
+    same = ["old", *_KEY]
+    if not copied.isEmpty():
+        # Equal rows on both sides of a cut get numbers, in any order that is written down.
+        numbered = rows.join(F.broadcast(copied), same).drop("copy").withColumn("any", F.monotonically_increasing_id())
+        numbered = global_row_number(numbered, ["any"], same, out_col="copy").drop("any")
+        rows = rows.join(F.broadcast(copied), same, "left_anti").unionByName(numbered)
+    own = F.struct(*_KEY, "copy")
+    passed = F.filter("runs", lambda r: F.struct(*[r[c] for c in [*_KEY, "copy"]]) <= own)
+    return rows.join(F.broadcast(found), "old").select("row.*", F.element_at(passed, -1)["new"].alias("shard"))
+
+
+def write_shards(docs: DataFrame, folder: str) -> DataFrame:
+    """Write rows by their ``shard`` and read them back with ``slot``, their place in the shard from 0
+    without gaps. Adaptive execution gives each shard as many tasks and files as its size needs. A
+    column named ``slot`` is replaced."""
+    docs = docs.drop("slot")
+    docs.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    columns = [c for c in docs.columns if c != "shard"]
+    rows = docs.sparkSession.read.schema(with_fields(docs.select(*columns).schema, "shard int")).parquet(folder)
+    rows = rows.select(
+        F.struct(*columns).alias("row"), "shard", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at")
+    )
     counts = rows.groupBy("shard", "file").count()
     before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    return rows.join(starts, ["shard", "file"]).withColumn("slot", F.col("start") + F.col("row")).drop(
-        "file", "row", "start"
-    )
+    return rows.join(starts, ["shard", "file"]).select("row.*", "shard", (F.col("start") + F.col("at")).alias("slot"))
 
 
 def resharded_documents(spark: SparkSession, data_dir: str, old_shards: int = 32, shards: int = 40) -> DataFrame:

@@ -55,11 +55,11 @@ def _count_words(batches):
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(bad), pa.array(n - bad)], names=["word", "bad", "good"])
 
 
-def word_odds(labelled: DataFrame, prior: float = 0.1, most: int = 100_000) -> DataFrame:
+def word_odds(labelled: DataFrame, prior: float = 0.1) -> DataFrame:
     """Words that stand in toxic texts clearly more often than in clean ones, with their log-odds.
 
     ``labelled`` has ``text`` and ``label`` (1: toxic). The prior is the words' distribution over both
-    classes, weighing ``prior`` times as much as the texts themselves. At most ``most`` words are returned, surest first.
+    classes, weighing ``prior`` times as much as the texts themselves.
     """
     counts = labelled.mapInArrow(_count_words, "word long, bad long, good long")
     counts = counts.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
@@ -70,7 +70,7 @@ def word_odds(labelled: DataFrame, prior: float = 0.1, most: int = 100_000) -> D
     spread = F.sqrt(1 / (F.col("bad") + a) + 1 / (F.col("good") + a))
     scored = counts.withColumn("odds", odds(F.col("bad"), bad) - odds(F.col("good"), good))
     scored = scored.withColumn("z", F.col("odds") / spread).where((F.col("z") > MIN_Z) & (F.col("odds") > MIN_ODDS))
-    return scored.orderBy(F.desc("z"), "word").limit(most).select("word", "odds", "bad", "good")
+    return scored.select("word", "odds", "bad", "good")
 
 
 def maximal_segments(scores: np.ndarray, places: np.ndarray) -> list[tuple[int, int, float]]:
@@ -80,24 +80,25 @@ def maximal_segments(scores: np.ndarray, places: np.ndarray) -> list[tuple[int,
     scores ``-DRIFT``. Takes linear time. Candidates are kept with the running sum at both ends; one
     that can be joined to an earlier one at a gain swallows all that lies between.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    # First, last, sum before, sum after, and the nearest earlier candidate with a smaller sum before it.
+    found: list[tuple[int, int, float, float, int]] = []
     total, previous = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         total -= DRIFT * (place - previous - 1)
         first, before, after = place, total, total + score
-        skipped = []
-        while found:
-            if found[-1][2] >= before:
-                skipped.append(found.pop())
-            elif found[-1][3] >= after:
+        lower = len(found) - 1
+        while lower >= 0:
+            if found[lower][2] >= before:
+                lower = found[lower][4]
+            elif found[lower][3] >= after:
                 break
             else:
-                first, _, before, _ = found.pop()
-                skipped.clear()
-        found += skipped[::-1]
-        found.append((first, place, before, after))
+                first, _, before, _, further = found[lower]
+                del found[lower:]
+                lower = further
+        found.append((first, place, before, after, lower))
         total, previous = after, place
-    return [(first, last, after - before) for first, last, before, after in found]
+    return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
 def _decay(odds: np.ndarray, share: np.ndarray) -> float:
@@ -116,21 +117,21 @@ def _decay(odds: np.ndarray, share: np.ndarray) -> float:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> dict | None:
     """Fit on documents and their labels (1: toxic); None if no document has one.
 
-    At most about ``max_rows`` labelled rows take part. Three quarters give the word scores, the rest
+    At most about ``max_rows`` labelled rows take part, which also bounds the number of scored words. Three quarters give the word scores, the rest
     the curve from evidence to probability.
     """
     ship_package(docs.sparkSession)
     rows = labelled_sample(docs, labels, max_rows)
     train, rest = rows.where("turn < 0.75"), rows.where("turn >= 0.75")
-    size = train.agg(F.sum(F.octet_length("text"))).first()[0]
+    size, share, n = train.agg(F.sum(F.octet_length("text")), F.avg(F.col("label")), F.count("*")).first()
     if not size:
         return None
     words = word_odds(train).toPandas().sort_values("word")
     odds = words["odds"].to_numpy(float) - DRIFT
-    share = (words["good"].to_numpy(float) + 0.5) / max(size / 6, len(words))
-    model = {"words": words["word"].to_numpy(np.int64), "odds": odds, "decay": _decay(odds, share)}
+    common = (words["good"].to_numpy(float) + 0.5) / max(size / 6, len(words))
+    model = {"words": words["word"].to_numpy(np.int64), "odds": odds, "decay": _decay(odds, common)}
     seen = toxic_passages(rest, model).select("label", "evidence").toPandas()
-    return model | fit_probability(np.log1p(seen["evidence"].to_numpy(float)), seen["label"].to_numpy(float))
+    return model | fit_probability(np.log1p(seen["evidence"].to_numpy(float)), seen["label"].to_numpy(float), (n * share + 1) / (n + 2))
 
 
 def toxic_passages(docs: DataFrame, model: dict | None) -> DataFrame:

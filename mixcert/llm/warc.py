@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcert.llm.batches import slices
+from mixcert.llm.hot_keys import join_counted
 from mixcert.session import checkpoint_dir, freeze, ship_package, table_path
 
 ID_PREFIX = "urn:x-page:"
@@ -65,19 +66,20 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 def _inflated(stream) -> Iterator[bytes | None]:
     """Inflated pieces of a file of gzip members, with None after each member."""
-    data, member = stream.read(READ_BYTES), zlib.decompressobj(31)
-    while data:
+    data, member = stream.read(READ_BYTES), None
+    while data or member:
+        member = member or zlib.decompressobj(31)
         piece = member.decompress(data, READ_BYTES)
         if piece:
             yield piece
         if member.eof:
-            data, member = member.unused_data, zlib.decompressobj(31)
+            data, member = member.unused_data, None
             yield None
         else:
             data = member.unconsumed_tail
         data = data or stream.read(READ_BYTES)
-    if member.decompress(b"") or not member.eof and member.unused_data:
-        raise ValueError("the archive ends within a record")
+        if member and not data and not piece:
+            raise ValueError("the archive ends within a record")
 
 
 def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -102,8 +104,6 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         if digest and digest != f"sha1:{sha1_base32(block)}":
             raise ValueError(f"record {headers.get('warc-record-id')} fails its digest")
         yield headers, block
-    if held:
-        raise ValueError("the archive ends within a record")
 
 
 def _page(record_id: str | None) -> int | None:
@@ -129,8 +129,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     """Write ``page_id``, ``url`` and ``html`` as archives under ``folder``; returns ``path`` and ``records``.
 
     Of pages with equal content of at least ``least`` bytes, the one with the smallest id becomes a
-    response and the others revisits that refer to it. Null content is empty. The folder must be
-    shared by all executors. A task that is run again writes under a new name; only the names that are
+    response and the others revisits that refer to it. Rows that repeat this id are responses too, as a
+    revisit cannot refer to itself. Null content is empty. The folder must be shared by all executors. A task that is run again writes under a new name; only the names that are
     returned count.
     """
     ship_package(pages.sparkSession)
@@ -138,7 +138,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     pages = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     heads = pages.where(F.octet_length("html") >= least).groupBy("digest")
     heads = heads.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pages = pages.join(heads, "digest", "left").select(
+    pages = join_counted(pages, freeze(heads), "digest", F.xxhash64("page_id").cast("string")).select(
         "page_id", "url", "html", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")
     )
 
@@ -167,9 +167,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """All records of the archives in column ``path``, one archive at a time in each task.
+    """All records of the archives in columns ``path`` and ``records``, one archive at a time in each task.
 
-    Every digest is verified. ``payload`` is null for revisits and where ``payloads`` is False.
+    Every digest is verified, and an archive that does not hold ``records`` records is an error. ``payload`` is null for revisits and where ``payloads`` is False.
     """
     spark = archives.sparkSession
     ship_package(spark)
@@ -182,22 +182,24 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
             [pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds
         )
         for paths in batches:
-            for path in paths.column("path").to_pylist():
+            for path, records in zip(paths.column("path").to_pylist(), paths.column("records").to_pylist()):
                 files, at = FileSystem.from_uri(path)
                 rows, size = [], 0
                 with files.open_input_stream(at, compression=None) as stream:
                     for headers, block in read_records(stream):
-                        row = _row(headers, block)
+                        row, records = _row(headers, block), records - 1
                         rows.append(row if payloads else (*row[:-1], None))
                         size += len(block) if payloads else 200
                         if size > READ_BYTES * 16:
                             yield batch(rows)
                             rows, size = [], 0
+                if records:
+                    raise ValueError(f"{path} has {'more' if records < 0 else 'fewer'} records than were written")
                 if rows:
                     yield batch(rows)
 
     tasks = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return archives.select("path").repartition(tasks, "path").mapInArrow(read, RECORD)
+    return archives.select("path", "records").repartition(tasks, "path").mapInArrow(read, RECORD)
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,6 +96,35 @@ def test_quality_classifier_on_rows_it_has_not_seen(spark):
     assert kept.where((F.col("doc_id") % 4 == 0) == F.col("kept")).count() <= 2  # of 100
 
 
+def test_quality_score_does_not_depend_on_the_next_text():
+    rng = np.random.default_rng(0)
+    weights, texts = rng.normal(size=1 << quality.BITS), ["one two three", "ab", "", "fóur five", "x", "six seven"]
+
+    def scores(some):
+        data, offsets = quality.text_bytes(pa.array(some))
+        return quality._margin(data, offsets, quality.hash_runs(data, offsets), weights)
+
+    assert np.allclose(scores(texts), [scores([t])[0] for t in texts], atol=1e-12)
+    assert np.allclose(scores(texts[::-1])[::-1], scores(texts), atol=1e-12)
+
+
+def test_only_clean_labels_make_nothing_toxic(spark, docs):
+    texts, _ = made_up_labels(spark, ["fine"], ["odd"], 60)
+    model = toxicity.fit_toxicity_model(texts, texts.select("doc_id", F.lit(0).alias("label")))
+    assert toxicity.toxic_passages(docs.union(docs), model).where("score >= 0.3").count() == 0
+
+
+def test_segment_search_takes_linear_time():
+    import time
+
+    def seconds(n):
+        began = time.perf_counter()
+        toxicity.maximal_segments(np.full(n, 0.3), np.arange(n) * 40)
+        return time.perf_counter() - began
+
+    assert min(seconds(80_000) for _ in range(3)) < 8 * min(seconds(20_000) for _ in range(3))
+
+
 def test_toxicity_on_rows_it_has_not_seen(spark, docs, empty):
     texts, labels = made_up_labels(spark, ["fine"], ["vileword", "vilewording"])
     model = toxicity.fit_toxicity_model(texts, labels(True).where("doc_id < 300"))
@@ -175,9 +204,22 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages.limit(0), f"file://{tmp_path}/b")).count() == 0
 
 
+def test_repeated_pages_and_missing_records(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "<p>same</p>")] * 2 + [(2, "v", "<p>same</p>")], "page_id long, url string, html string")
+    archives = warc.write_archives(pages, f"file://{tmp_path}/a")
+    assert sorted((r["page_id"], r["record_type"], r["refers_to"]) for r in warc.read_archives(archives).collect()) == [
+        (1, "response", None), (1, "response", None), (2, "revisit", 1)
+    ]
+    with pytest.raises(Exception, match="fewer records"):
+        warc.read_archives(archives.withColumn("records", F.col("records") + 1)).collect()
+
+
 def test_damaged_archives_are_refused():
     record = warc.make_record(1, "u", b"payload", None, "2000-01-01T00:00:00Z")
     assert len(list(warc.read_records(io.BytesIO(record * 3)))) == 3
+    for cut in range(1, len(record), 7):
+        with pytest.raises(ValueError):
+            list(warc.read_records(io.BytesIO(record + record[:cut])))
     for bad in (record[:-20], gzip.compress(gzip.decompress(record).replace(b"payload\r\n", b"pay1oad\r\n"))):
         with pytest.raises(ValueError):
             list(warc.read_records(io.BytesIO(record + bad)))
@@ -201,6 +243,50 @@ def test_similar_documents_match_all_pairs(docs, rows, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def grouped(spark, texts):
+    """Groups of row numbers by brute force: equal texts, or four fifths of the five-word sequences shared."""
+    sets = []
+    for t in texts:
+        w = (t or "").split()
+        sets.append({tuple(w[k : k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set()))
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(group[:], 2):
+        if (texts[a] or "") == (texts[b] or "") or 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0:
+            group = [group[a] if g == group[b] else g for g in group]
+    return group
+
+
+@pytest.fixture(scope="module")
+def repeated_ids():
+    """Made-up rows with repeated and null ids: equal rows, other texts under one id, and near copies."""
+    rng = random.Random(12)
+    long = [sentence(rng, 60) for _ in range(4)]
+    near = [t + " and more" for t in long]
+    return [(1, long[0]), (1, long[0]), (1, near[0]), (1, long[1]), (2, near[1]), (2, "a b"), (None, long[2]), (5, near[2]),
+            (None, long[3]), (None, near[3]), (9, None), (None, ""), (8, "a b"), (3, long[0]), (None, "alone")]
+
+
+def test_similar_documents_with_repeated_and_null_ids(spark, repeated_ids):
+    docs = spark.createDataFrame(repeated_ids, "doc_id long, text string").withColumns({"a": F.lit(1), "group": F.lit(2)}).repartition(3)
+    group = grouped(spark, [t for _, t in repeated_ids])
+    members = {g: [i for (i, _), h in zip(repeated_ids, group) if h == g] for g in group}
+    least = lambda ids: min((i for i in ids if i is not None), default=None)
+    want = Counter((i, least(members[g]), len(members[g]) - 1) for (i, _), g in zip(repeated_ids, group))
+    found = jaccard_join.similar_documents(docs).collect()
+    assert Counter((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == want
+    kept = jaccard_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    kept = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert sorted(group[repeated_ids.index(r)] for r in kept) == sorted(set(group))
+    assert all(i == least(members[group[repeated_ids.index((i, t))]]) for i, t in kept)
+
+
+def test_large_buckets_are_cut_up(monkeypatch, docs):
+    whole = sorted(map(str, jaccard_join.similar_documents(docs).collect()))
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 3)
+    assert sorted(map(str, jaccard_join.similar_documents(docs).collect())) == whole
+
+
 def test_runs_of_the_join_meet_independently():
     rng, runs = np.random.default_rng(8), jaccard_join.runs_needed(0.8, 0.999)
     texts = []
@@ -228,6 +314,18 @@ def test_resharding_moves_the_fewest_bytes(spark, docs, empty):
     assert sharding.assign_shards(empty.withColumn("old_shard", F.lit(0)), 5).count() == 0
 
 
+def test_resharding_deals_equal_rows_out(spark, docs, tmp_path):
+    # Made-up rows of which many are equal, with further columns named like the operator's own.
+    rows = [(7, "the same text", "s", 1)] * 40 + [(i, "x" * (i % 9), "s", 1) for i in range(103)]
+    old = spark.createDataFrame(rows, "doc_id long, text string, shard string, file int").withColumn("old_shard", F.lit(0))
+    written = sharding.write_shards(sharding.assign_shards(old.repartition(4), 5), f"file://{tmp_path}/shards")
+    assert written.columns == ["doc_id", "text", "file", "shard", "slot"]
+    found = written.collect()
+    assert Counter(r[:2] for r in found) == Counter(r[:2] for r in rows)
+    slots = {s: sorted(r["slot"] for r in found if r["shard"] == s) for s in range(5)}
+    assert sorted(map(len, slots.values())) == [28, 28, 29, 29, 29] and all(s == list(range(len(s))) for s in slots.values())
+
+
 def test_repeats_match_all_strings(docs, rows, empty):
     seen, want = {}, {}
     for i, text, *_ in rows:
@@ -322,7 +420,8 @@ def test_cut_passages_leave_other_characters(spark):
     # Made-up texts: é and è share their first byte, and the second text holds a replacement character of its own.
     passage = "a passage that stands in both of these texts, word for word"
     texts = [(1, passage + "é one"), (2, "odd � sign " + passage + "è two")]
-    left = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    copied = spark.createDataFrame([*texts, (3, passage)], "doc_id long, text string")  # of the third nothing is left
+    left = corpus_pipeline.cut_repeated_passages(spark, copied, "")
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: texts[0][1], 2: "odd � sign  two"}
 
 
