@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixcert.llm.bpe import encode_texts, read_ranks, vocabulary_path
-from mixcert.llm.jaccard_join import MOST_BROADCAST, similar_documents
+from mixcert.llm.jaccard_join import one_of_each_group
 from mixcert.llm.mixing import mix_sources
 from mixcert.llm.quality import apply_quality_rules, fit_quality_model
 from mixcert.llm.repeats import remove_repeats
-from mixcert.session import broadcast_if_small, freeze, table_path
+from mixcert.session import freeze, table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,14 +27,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
-    repeats = freeze(similar_documents(docs).where("doc_id != class_id").select("doc_id").distinct())
-    repeats = broadcast_if_small(repeats, MOST_BROADCAST)
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    return one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too, with any character that this splits."""
+    """Cut passages that an earlier document has too, with any character that this splits. Documents
+    of which no word is left go."""
     left = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    left = left.where((F.col("n_removed") == 0) | (F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
