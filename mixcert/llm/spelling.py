@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixcert.session import freeze
+from mixcert.session import fanout_partitions, freeze
 
 WORD = "[A-Za-zÀ-ÿ]+"
 SYMBOLS = 8
@@ -55,7 +55,8 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     """Pairs of words that differ by exactly one inserted, deleted or replaced character, once each:
     ``word``, ``n``, ``near``, ``near_n``."""
     reduced = words.select("word", "n", reduce_letters(F.col("word"), symbols).alias("reduced"))
-    asking = reduced.select("word", "n", "reduced", F.explode(neighbourhood(F.col("reduced"), symbols)).alias("key"))
+    # Each word becomes dozens of rows, so the small table of words is spread out first.
+    asking = reduced.repartition(fanout_partitions(words.sparkSession), "word").select("word", "n", "reduced", F.explode(neighbourhood(F.col("reduced"), symbols)).alias("key"))
     asked = reduced.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("reduced").alias("key"))
     # Words with one reduced word meet from both sides; all others meet once.
     once = (F.col("reduced") != F.col("key")) | (F.col("word") < F.col("near"))
