@@ -112,7 +112,7 @@ def test_relevance_search_finds_the_feature_that_matters(spark):
     X = rng.normal(size=(400, 2))
     rows = [(i, float(a), float(b), float(np.sin(2 * a))) for i, (a, b) in enumerate(X)]
     df = spark.createDataFrame(rows + rows[:50], "id long, a double, b double, y double")
-    Z = gp.choose_inducing(df, ["a", "b"], "id", 40)
+    Z = gp.choose_inducing(df, ["a", "b"], 40)
     assert len(np.unique(Z, axis=0)) == 40
     start, _ = gp.tune(df, ["a", "b"], "y", Z, 0.0, 1.0, restarts=5)
     found = gp.relevance_search(df, ["a", "b"], "y", start)
