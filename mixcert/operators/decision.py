@@ -12,17 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixcert.functions.features import (
-    AMOUNTS,
-    FEATURES,
-    feature_columns,
-    linear_cost,
-    scm_fraction,
-    water_cement_ratio,
-)
+from mixcert.functions.features import AMOUNTS, linear_cost
 from mixcert.functions.normal import Z_95, normal_cdf
 from mixcert.operators import scoring
 from mixcert.operators.histogram import histogram
+from mixcert.operators.scorers import Change, Scorer
 
 DEFAULT_S_MIN = 35.0
 DEFAULT_P_TARGET = 0.95
@@ -278,90 +272,38 @@ def threshold_matrix(
     )
 
 
-# Features that change when one amount changes (the engineered ratios
-# depend on several amounts; age-based features on none).
-FEATURE_INPUTS = {
-    "water_cement_ratio": {"water", "cement"},
-    "scm_fraction": {"blast_furnace_slag", "fly_ash", "cement"},
-}
-
-
-def _dependent_features(ingredient: str) -> list[int]:
-    out = []
-    for k, f in enumerate(FEATURES):
-        if f == ingredient or ingredient in FEATURE_INPUTS.get(f, set()):
-            out.append(k)
-    return out
-
 
 def input_sensitivity(
     candidates: DataFrame,
-    draws: DataFrame,
-    scalers: DataFrame,
+    scorer: Scorer,
     perturbation: float = PERTURBATION,
     s_min: float = DEFAULT_S_MIN,
-    ingredients: list[str] | None = None,
     key: str = "candidate_id",
-    n_keep: int | None = None,
-    seed: int = 42,
 ) -> DataFrame:
-    """Change in reliability when one ingredient is scaled by 1 ± perturbation.
-
-    A scenario moves only the features that depend on the ingredient, so its
-    draw mean is the base draw mean plus Σ beta_k·Δz_k over those features.
-    Every scenario is therefore evaluated on the same (row, draw) pair as the
-    base case, with the same draws: one fan-out, one per-row aggregate."""
-    ingredients = [i for i in (ingredients or AMOUNTS) if i in candidates.columns]
-    scenarios = []
-    for ing in ingredients:
-        scenarios.append((ing, "increase", 1.0 + perturbation, 100.0 * perturbation))
-        scenarios.append((ing, "decrease", 1.0 - perturbation, -100.0 * perturbation))
+    """Change in reliability when one amount is scaled by 1 ± ``perturbation``, per model of the scorer.
+
+    The scorer returns all versions of a recipe in one row, so candidates are never multiplied or joined."""
+    changes = [Change(a, 1.0 + sign * perturbation) for a in AMOUNTS for sign in (1, -1)]
     rows = candidates.where(complete_features()).select(key, *AMOUNTS, "age")
-    summary, thinned = scoring.scoring_tables(draws, scalers, n_keep, seed)
-    scaling_cols = [f"c_{k}" for k in range(len(FEATURES))] + [f"s_{k}" for k in range(len(FEATURES))]
-    rz = scoring.standardise_for_models(
-        rows, summary.select("model", "model_idx", *scaling_cols, "n_draws", "m_s2"), keep=[key, *AMOUNTS, "age", *scaling_cols]
-    )
-    deltas = {}
-    for j, (ing, _, factor, _) in enumerate(scenarios):
-        moved = feature_columns()
-        pert = {a: (F.col(a) * F.lit(factor) if a == ing else F.col(a)) for a in AMOUNTS}
-        new_vals = {a: pert[a] for a in AMOUNTS}
-        new_vals["water_cement_ratio"] = water_cement_ratio(pert["water"], pert["cement"])
-        new_vals["scm_fraction"] = scm_fraction(pert["blast_furnace_slag"], pert["fly_ash"], pert["cement"])
-        for k in _dependent_features(ing):
-            f = FEATURES[k]
-            deltas[f"_d{j}_{k}"] = (new_vals[f] - moved[f]) / F.col(f"s_{k}")
-    rz = rz.withColumns(deltas).drop(*scaling_cols, *AMOUNTS, "age")
-    shifted = {
-        f"_r{j}": (float(s_min), [(k, f"_d{j}_{k}") for k in _dependent_features(ing)])
-        for j, (ing, _, _, _) in enumerate(scenarios)
-    }
-    per_row = scoring.mixture_stats(
-        rz, thinned, keep=[key], exceed={"_r_base": float(s_min)}, shifted_exceed=shifted
-    )
-    change = {j: F.col(f"_r{j}") - F.col("_r_base") for j in range(len(scenarios))}
-    stats = per_row.groupBy("model_idx").agg(
+    scored = scorer.reliabilities(rows, key, s_min, changes)
+    change = {j: F.col(f"changed_{j}") - F.col("base") for j in range(len(changes))}
+    stats = scored.groupBy("model").agg(
         *[
-            agg(change[j]).alias(f"_{name}{j}")
-            for j in range(len(scenarios))
+            agg(change[j]).alias(f"{name}_{j}")
+            for j in range(len(changes))
             for name, agg in (("mean", F.avg), ("std", F.stddev_pop), ("max", F.max), ("min", F.min))
         ]
     )
     cells = [
         F.struct(
-            F.lit(ing).alias("ingredient"),
-            F.lit(direction).alias("direction"),
-            F.lit(pct).alias("perturbation_pct"),
-            F.col(f"_mean{j}").alias("mean_change"),
-            F.col(f"_std{j}").alias("std_change"),
-            F.col(f"_max{j}").alias("max_change"),
-            F.col(f"_min{j}").alias("min_change"),
+            F.lit(c.amount).alias("ingredient"),
+            F.lit("increase" if c.factor > 1 else "decrease").alias("direction"),
+            F.lit(100.0 * perturbation * (1 if c.factor > 1 else -1)).alias("perturbation_pct"),
+            *[F.col(f"{name}_{j}").alias(f"{name}_change") for name in ("mean", "std", "max", "min")],
         )
-        for j, (ing, direction, _, pct) in enumerate(scenarios)
+        for j, c in enumerate(changes)
     ]
-    out = stats.join(F.broadcast(summary.select("model_idx", "model")), "model_idx")
-    return out.select("model", F.explode(F.array(*cells)).alias("_c")).select("model", "_c.*")
+    return stats.select("model", F.explode(F.array(*cells)).alias("_c")).select("model", "_c.*")
 
 
 def sensitivity_matrix(sens: DataFrame, ingredients: list[str] | None = None) -> DataFrame:

@@ -325,13 +325,14 @@ def mixture_stats(
     * ``below[name] = col``: P(strength ≤ row[col]);
     * ``density[name] = col``: predictive density at row[col];
     * ``shifted_exceed[name] = (t, [(k, col)])``: P(strength ≥ t) when each
-      draw's mean moves by Σ b_k·row[col].
+      draw's mean moves by Σ b_k·row[col], to within 1e-5; t is common to all.
 
     Rows with a null feature get null statistics."""
     import numpy as np
     import pandas as pd
 
     from mixcert.functions.normal import np_normal_cdf, np_normal_pdf
+    from mixcert.operators.shifts import ShiftSeries
     from pyspark.sql import types as T
     from mixcert.session import ship_package
 
@@ -350,8 +351,13 @@ def mixture_stats(
         + [T.StructField(s, T.DoubleType()) for s in stats]
     )
 
+    thresholds = {t for t, _ in shifted_exceed.values()}
+    if len(thresholds) > 1:
+        raise ValueError("shifted probabilities need one common threshold")
+    changed = {name: [k for k, _ in terms] for name, (_, terms) in shifted_exceed.items()}
+
     def kernel(batches, shared):
-        mats = shared.value
+        mats, series = shared.value, {}
         for pdf in batches:
             out = {s: np.full(len(pdf), np.nan) for s in stats}
             midx = pdf["model_idx"].to_numpy()
@@ -374,11 +380,13 @@ def mixture_stats(
                     for name, col in density.items():
                         v = pdf[col].to_numpy(dtype=float)[r_ok][:, None]
                         out[name][r_ok] = (np_normal_pdf((v - mu) / sigma) / sigma).mean(axis=1)
-                    for name, (t, terms) in shifted_exceed.items():
-                        shift = np.zeros((len(r_ok), 1))
-                        for k, col in terms:
-                            shift = shift + pdf[col].to_numpy(dtype=float)[r_ok][:, None] * Bm[None, :, k]
-                        out[name][r_ok] = np_normal_cdf((mu + shift - t) / sigma).mean(axis=1)
+                    for t in thresholds:
+                        if m not in series:
+                            series[m] = ShiftSeries(Bm / sigma[:, None], changed)
+                        x = (mu - t) / sigma
+                        change = {name: pdf[[c for _, c in terms]].to_numpy(dtype=float)[r_ok] for name, (_, terms) in shifted_exceed.items()}
+                        for name, values in series[m].averages(x, np_normal_cdf(x).mean(axis=1), change).items():
+                            out[name][r_ok] = values
             res = pdf[list(dict.fromkeys([*keep, "model_idx"]))].copy()
             for s in stats:
                 res[s] = pd.Series(out[s], dtype="Float64")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mixcert.functions.features import linear_cost
 from mixcert.operators import decision
+from mixcert.operators.scorers import LinearModels
 from mixcert.plans import inputs
 from mixcert.session import fanout_partitions, freeze, output_dir
 
@@ -62,7 +63,7 @@ def threshold_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     draws, scalers = inputs.saved_model(spark, data_dir)
-    return decision.input_sensitivity(inputs.candidates(spark, data_dir), draws, scalers)
+    return decision.input_sensitivity(inputs.candidates(spark, data_dir), LinearModels(draws, scalers))
 
 
 def sensitivity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
