@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcert.functions.features import linear_cost
+from mixcert.functions.features import TARGET, linear_cost
 from mixcert.operators import decision
+from mixcert.operators.outcomes import later_results
 from mixcert.operators.scorers import LinearModels
 from mixcert.plans import inputs
 from mixcert.session import fanout_partitions, freeze, output_dir
+from mixcert.sources.lab_feed import normalise_mix_code
 
 
 def certify_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,6 +41,24 @@ def certify_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     return decision.certify_normal(inputs.candidates(spark, data_dir), draws, scalers)
 
 
+def certification_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether candidate mixes, approved or not, reached 35 MPa in specimens cast later from the same design,
+    at the same plant and age."""
+    draws, scalers = inputs.saved_model(spark, data_dir)
+    mixes = inputs.candidates(spark, data_dir).withColumn("mix_code", normalise_mix_code(F.col("mix_code")))
+    same = ["plant_code", "mix_code", "age"]
+    hier = F.col("model") == "blr_hier"
+    decided = decision.certify_normal(mixes, draws.where(hier), scalers.where(hier), carry=[*same, "proposed_at"])
+    decided = decided.select("candidate_id", "approved", *same, F.col("proposed_at").alias("at"))
+    results = inputs.current(spark, data_dir, ["test_id", *same, "cast_at", TARGET]).withColumnRenamed("cast_at", "at")
+    found = later_results(decided, results, same, TARGET, decision.DEFAULT_S_MIN)
+    share = lambda c: F.when(F.col("n") > 0, F.col(c) / F.col("n"))
+    return found.select(
+        "candidate_id", "approved", F.col("n").cast("long").alias("n_tests"), F.col("reached").cast("long").alias("n_reached"),
+        share("reached").alias("share_reached"), share("total").alias("mean_strength"),
+    )
+
+
 def approval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return decision.approval_summary(decisions_frame(spark, data_dir))
 
@@ -73,7 +93,6 @@ def sensitivity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_approved_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant, the cheapest candidate the default model certifies by the
     normal rule, at the fixed unit prices."""
-    from mixcert.functions.features import linear_cost
     from pyspark.sql import functions as F
 
     draws, scalers = inputs.saved_model(spark, data_dir)
@@ -146,3 +165,23 @@ SELECT * FROM f WHERE NOT EXISTS (
   SELECT 1 FROM f AS o WHERE o.plant_code = f.plant_code AND o.cost <= f.cost AND o.lower_bound >= f.lower_bound
     AND (o.cost < f.cost OR o.lower_bound > f.lower_bound)
 )"""
+
+CERTIFICATION_OUTCOMES_SQL = f"""{inputs.CURRENT_TESTS_CTE}
+, decided AS (
+  SELECT candidate_id, bool_or(approved) AS approved FROM ({CERTIFY_NORMAL_SQL}) WHERE model = 'blr_hier' GROUP BY 1
+), mixes AS (
+  SELECT DISTINCT candidate_id, plant_code, age, proposed_at,
+         upper(regexp_replace(mix_code, '^\\s+|\\s+$', '', 'g')) AS mix_code
+  FROM mix_candidates
+), results AS (
+  SELECT cur.test_id, cur.plant_code, cur.mix_code, cur.age, latest.cast_at, cur.compressive_strength AS strength
+  FROM cur JOIN (SELECT DISTINCT test_id, cast_at FROM latest) latest USING (test_id)
+  WHERE cur.compressive_strength IS NOT NULL
+)
+SELECT candidate_id, approved, count(test_id) AS n_tests, count(test_id) FILTER (strength >= 35) AS n_reached,
+       CASE WHEN count(test_id) > 0 THEN count(test_id) FILTER (strength >= 35) / count(test_id) END AS share_reached,
+       avg(strength) AS mean_strength
+FROM decided JOIN mixes USING (candidate_id)
+LEFT JOIN results r ON r.plant_code = mixes.plant_code AND r.mix_code = mixes.mix_code AND r.age = mixes.age
+  AND r.cast_at >= mixes.proposed_at
+GROUP BY candidate_id, approved"""

@@ -37,6 +37,7 @@ CASES = [
     (validation.residual_profile, validation.RESIDUAL_PROFILE_SQL),
     (certification.certify_normal, certification.CERTIFY_NORMAL_SQL),
     (certification.cheapest_approved_mix, certification.CHEAPEST_APPROVED_MIX_SQL),
+    (certification.certification_outcomes, certification.CERTIFICATION_OUTCOMES_SQL),
     (certification.cost_strength_frontier, certification.COST_STRENGTH_FRONTIER_SQL),
 ]
 
