@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcert.functions.features import AMOUNTS, FEATURES, OBSERVATION_COLUMNS, TARGET, feature_columns
+from mixcert.functions.features import AMOUNTS, FEATURES, OBSERVATION_COLUMNS, TARGET, all_present, feature_columns
 from mixcert.operators import profile
 from mixcert.operators.histogram import histogram
 from mixcert.plans import inputs
-from mixcert.session import output_dir, table_path
+from mixcert.session import freeze, output_dir, table_path
 from mixcert.sources import lab_feed
 
 CORRELATION_COLUMNS = FEATURES + [TARGET]
@@ -78,14 +78,20 @@ def describe_by_mix_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_by_group(rows, "mix_code", TARGET)
 
 
+def _observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.current(spark, data_dir, ["test_id", *OBSERVATION_COLUMNS])
+
+
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = inputs.current(spark, data_dir, ["test_id", *OBSERVATION_COLUMNS])
-    return profile.column_histograms(cur, OBSERVATION_COLUMNS)
+    return profile.column_histograms(_observed(spark, data_dir), OBSERVATION_COLUMNS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = inputs.current(spark, data_dir, ["test_id", *OBSERVATION_COLUMNS]).withColumns(feature_columns())
-    return profile.correlation_matrix(cur, CORRELATION_COLUMNS)
+    return _correlations(_observed(spark, data_dir))
+
+
+def _correlations(cur: DataFrame) -> DataFrame:
+    return profile.correlation_matrix(cur.withColumns(feature_columns()), CORRELATION_COLUMNS)
 
 
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +152,9 @@ def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(F.lit("raw").alias("stage"), "feature", "bin", "lower", "upper", "count").unionByName(scaled)
 
 
-def profile_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The (section, item, value) report over the cleaned observations."""
-    cur = inputs.current(spark, data_dir, ["test_id", *OBSERVATION_COLUMNS])
+def profile_report_frame(cur: DataFrame, iqr: DataFrame) -> DataFrame:
+    """The (section, item, value) report over cleaned observations and their outlier table."""
+    labelled = cur.where(all_present(OBSERVATION_COLUMNS)).withColumns(feature_columns())
     nulls = cur.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in OBSERVATION_COLUMNS])
     total = None
     for c in OBSERVATION_COLUMNS:
@@ -161,15 +167,14 @@ def profile_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("_s")
     ).select(F.lit("missing").alias("section"), "_s.item", "_s.value")
-    corr = target_correlations(spark, data_dir).select(
+    corr = profile.target_correlations(labelled, FEATURES, TARGET).select(
         F.lit("target_correlation").alias("section"), F.col("feature").alias("item"), F.col("r").alias("value")
     )
-    gain = transform_gain(spark, data_dir).select(
+    gain = profile.transform_gain(labelled, AMOUNTS + ["age"], TARGET).select(
         F.lit("transform_gain").alias("section"), F.col("column_name").alias("item"), F.col("gain").alias("value")
     )
     outliers = (
-        profile.iqr_outliers(cur, OBSERVATION_COLUMNS)
-        .where(F.col("n_outliers") > 0)
+        iqr.where(F.col("n_outliers") > 0)
         .select(F.lit("outliers").alias("section"), F.col("column_name").alias("item"), F.col("pct_outliers").alias("value"))
     )
     tp = profile.target_profile(cur, TARGET)
@@ -187,13 +192,14 @@ def profile_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report and the tables behind its figures; return the report."""
+    """Write the report and the tables behind its figures; return the report. The feed is cleaned once."""
     root = output_dir(spark, "profile_report")
-    report = profile_report_frame(spark, data_dir)
+    cur = freeze(_observed(spark, data_dir))
+    profile.iqr_outliers(cur, OBSERVATION_COLUMNS).write.mode("overwrite").parquet(root + "/iqr_outliers")
+    report = profile_report_frame(cur, spark.read.parquet(root + "/iqr_outliers"))
     report.write.mode("overwrite").parquet(root + "/report")
-    histograms(spark, data_dir).write.mode("overwrite").parquet(root + "/histogram")
-    correlation_matrix(spark, data_dir).write.mode("overwrite").parquet(root + "/correlation_matrix")
-    iqr_outliers(spark, data_dir).write.mode("overwrite").parquet(root + "/iqr_outliers")
+    profile.column_histograms(cur, OBSERVATION_COLUMNS).write.mode("overwrite").parquet(root + "/histogram")
+    _correlations(cur).write.mode("overwrite").parquet(root + "/correlation_matrix")
     return spark.read.parquet(root + "/report")
 
 

@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from mixcert.operators import validation
 from mixcert.operators.prepare import kfold_assign, train_test_split
 from mixcert.operators.ranking import global_row_number
 from mixcert.operators.validation import mirrored_moving_mean
@@ -68,17 +70,20 @@ def _brute_smooth(values: np.ndarray) -> np.ndarray:
     return np.array(out)
 
 
-def test_mirrored_moving_mean_short_and_long_groups(spark):
-    # Made-up residuals: one group of 7 rows (mirrored more than once), one of 45.
+@pytest.mark.parametrize("block", [1 << 16, 16])
+def test_mirrored_moving_mean_short_and_long_groups(spark, monkeypatch, block):
+    # Made-up residuals: groups of 1 and 7 rows (mirrored more than once), one of 45.
+    monkeypatch.setattr(validation, "BLOCK", block)
     rng = np.random.default_rng(5)
     parts = []
-    for g, n in (("short", 7), ("long", 45)):
+    for g, n in (("one", 1), ("short", 7), ("long", 45)):
         parts.append(pd.DataFrame({"g": g, "fitted": rng.normal(size=n), "r": rng.normal(size=n), "id": range(n)}))
     pdf = pd.concat(parts, ignore_index=True)
     got = mirrored_moving_mean(spark.createDataFrame(pdf), "g", ["fitted", "id"], "r").toPandas()
     for g, part in pdf.groupby("g"):
         ordered = part.sort_values(["fitted", "id"])
         want = _brute_smooth(ordered.r.to_numpy())
+        assert (got.g == g).sum() == len(want)
         mine = got[got.g == g].sort_values("idx").smooth.to_numpy()
         np.testing.assert_allclose(mine, want, rtol=1e-12)
 
@@ -105,8 +110,6 @@ def test_trust_checks(spark, small_dir):
 
 
 def test_positional_reader_rejects_a_wrong_column_count(spark, tmp_path):
-    import pytest
-
     from mixcert.sources.observations import read_positional
 
     # Made-up observation rows; the second file lacks the strength column.
