@@ -108,7 +108,7 @@ def _gain(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange_classes(follows: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
+def exchange_classes(follows: np.ndarray, classes: int) -> np.ndarray:
     """Assign units to classes, moving one unit at a time to where the class bigrams gain most.
 
     ``follows[a, b]`` counts how often ``b`` follows ``a``. The last unit stands for all words that have
@@ -120,7 +120,8 @@ def exchange_classes(follows: np.ndarray, classes: int, sweeps: int = 12) -> np.
     of[order] = np.minimum(np.arange(len(order)), classes - 1)
     member = np.eye(classes + 1)
     between = member[of].T @ follows @ member[of]
-    for _ in range(sweeps):
+    moved = 1
+    while moved:  # every move gains, so this ends
         moved = 0
         for u in order:
             own = follows[u, u]
@@ -144,8 +145,6 @@ def exchange_classes(follows: np.ndarray, classes: int, sweeps: int = 12) -> np.
             between[best] += right
             between[:, best] += left
             between[best, best] += own
-        if not moved:
-            break
     return of
 
 

@@ -24,6 +24,7 @@ from mixcert.llm import (
     toxicity,
     warc,
 )
+from mixcert.session import checkpoint_dir, freeze
 
 WORDS = "the a of sun moon river stone walks sings quiet green under over small bright cold".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy int, score double, bucket int"
@@ -425,12 +426,23 @@ def test_cut_passages_leave_other_characters(spark):
     assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: texts[0][1], 2: "odd � sign  two"}
 
 
+def test_pipeline_leaves_one_table(spark, small_dir):
+    import glob
+
+    import corpus_pipeline
+
+    folder = checkpoint_dir(spark).removeprefix("file:") + "/frozen/"
+    before = set(glob.glob(folder + "*"))
+    tokens = corpus_pipeline.run(spark, small_dir)
+    assert tokens.count() and len(set(glob.glob(folder + "*")) - before) == 1
+
+
 def test_pipeline_stages_return_documents(spark, small_dir):
     import corpus_pipeline
 
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.freeze(stage(spark, docs, small_dir))
+        docs = freeze(stage(spark, docs, small_dir))
         assert docs.columns == columns and docs.count()
     assert "token_ids" in corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).columns
