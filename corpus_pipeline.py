@@ -15,7 +15,7 @@ from mixcert.llm.jaccard_join import one_of_each_group
 from mixcert.llm.mixing import mix_sources
 from mixcert.llm.quality import apply_quality_rules, fit_quality_model
 from mixcert.llm.repeats import remove_repeats
-from mixcert.session import freeze, table_path
+from mixcert.session import discard, settle, table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,8 +60,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take all documents of a data folder through the stages."""
+    """Take all documents of a data folder through the stages. Only the result's table is left behind."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for _, stage in STAGES:
-        docs = freeze(stage(spark, docs, data_dir))
+        kept = settle(spark, lambda: stage(spark, docs, data_dir))
+        discard(docs)
+        docs = kept
     return docs

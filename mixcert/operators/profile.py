@@ -119,12 +119,14 @@ def long_values(df: DataFrame, columns: list[str], name_col: str = "column_name"
 
 
 def column_histograms(df: DataFrame, columns: list[str], n_bins: int = 30) -> DataFrame:
-    """Equal-width histograms per column with the column's mean and median."""
+    """Equal-width histograms per column with the column's mean and median. The median is exact and
+    found by a few histogram passes, so no buffer holds a column's distinct values."""
+    medians = exact_quantiles(df, columns, [0.5])
     long = long_values(df, columns)
     hist = histogram(long, ["column_name"], "value", n_bins)
-    centre = long.groupBy("column_name").agg(
-        F.avg("value").alias("mean"), F.percentile("value", F.lit(0.5)).alias("median")
-    )
+    of = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(medians[c][0]).cast("double"))])
+    centre = long.groupBy("column_name").agg(F.avg("value").alias("mean"))
+    centre = centre.withColumn("median", F.element_at(of, F.col("column_name")))
     return hist.join(centre, "column_name").select(
         "column_name", "bin", "lower", "upper", "count", "mean", "median"
     )

@@ -50,7 +50,6 @@ def exact_quantiles(
     probs: list[float],
     n_bins: int = 4096,
     direct_rows: int = 1_000,
-    max_passes: int = 12,
 ) -> dict[str, list[float | None]]:
     """column -> quantiles (linear interpolation between order statistics).
     The needed columns are materialised once, so the passes re-read a compact
@@ -71,7 +70,7 @@ def exact_quantiles(
         for p in probs:
             for rank in {math.floor(p * (n - 1)), math.ceil(p * (n - 1))}:
                 targets[(i, rank)] = [stats[f"_lo{i}"], stats[f"_hi{i}"], 0]
-    for _ in range(max_passes):
+    while True:  # every pass narrows each open range to one of its bins
         open_targets = {k: v for k, v in targets.items() if k not in settled}
         for key, (lo, hi, _) in list(open_targets.items()):
             if lo == hi:
@@ -126,8 +125,6 @@ def exact_quantiles(
                     break
                 acc += c
         _rank_directly(df, columns, direct, settled)
-    leftover = [(k, v[2], v[0], v[1]) for k, v in targets.items() if k not in settled]
-    _rank_directly(df, columns, leftover, settled)
     out: dict[str, list[float | None]] = {}
     for i, c in enumerate(columns):
         n = stats[f"_n{i}"]

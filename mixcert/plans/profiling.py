@@ -9,7 +9,7 @@ from mixcert.functions.features import AMOUNTS, FEATURES, OBSERVATION_COLUMNS, T
 from mixcert.operators import profile
 from mixcert.operators.histogram import histogram
 from mixcert.plans import inputs
-from mixcert.session import freeze, output_dir, table_path
+from mixcert.session import freeze, output_dir, table_path, temporary_tables
 from mixcert.sources import lab_feed
 
 CORRELATION_COLUMNS = FEATURES + [TARGET]
@@ -194,12 +194,13 @@ def profile_report_frame(cur: DataFrame, iqr: DataFrame) -> DataFrame:
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report and the tables behind its figures; return the report. The feed is cleaned once."""
     root = output_dir(spark, "profile_report")
-    cur = freeze(_observed(spark, data_dir))
-    profile.iqr_outliers(cur, OBSERVATION_COLUMNS).write.mode("overwrite").parquet(root + "/iqr_outliers")
-    report = profile_report_frame(cur, spark.read.parquet(root + "/iqr_outliers"))
-    report.write.mode("overwrite").parquet(root + "/report")
-    profile.column_histograms(cur, OBSERVATION_COLUMNS).write.mode("overwrite").parquet(root + "/histogram")
-    _correlations(cur).write.mode("overwrite").parquet(root + "/correlation_matrix")
+    with temporary_tables(spark):
+        cur = freeze(_observed(spark, data_dir))
+        profile.iqr_outliers(cur, OBSERVATION_COLUMNS).write.mode("overwrite").parquet(root + "/iqr_outliers")
+        report = profile_report_frame(cur, spark.read.parquet(root + "/iqr_outliers"))
+        report.write.mode("overwrite").parquet(root + "/report")
+        profile.column_histograms(cur, OBSERVATION_COLUMNS).write.mode("overwrite").parquet(root + "/histogram")
+        _correlations(cur).write.mode("overwrite").parquet(root + "/correlation_matrix")
     return spark.read.parquet(root + "/report")
 
 

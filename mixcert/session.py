@@ -3,8 +3,10 @@ fan out work."""
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,48 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+_made: list[list[str]] = []  # tables frozen within each open ``temporary_tables``
+
+
+def _delete(spark: SparkSession, paths: list[str]) -> None:
+    for path in paths:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``freeze`` writes within this block when it ends. What the block
+    returns must not read them: write it first, or use ``settle``."""
+    _made.append([])
+    try:
+        yield
+    finally:
+        _delete(spark, _made.pop())
+
+
+def settle(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """Freeze what ``make`` returns and delete the tables that were frozen on the way."""
+    _made.append([])
+    try:
+        result = freeze(make())
+    except BaseException:
+        _delete(spark, _made.pop())
+        raise
+    *others, last = _made.pop()
+    _delete(spark, others)
+    if _made:
+        _made[-1].append(last)
+    return result
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the table behind a DataFrame that ``freeze`` or ``settle`` returned; others are left alone."""
+    path = getattr(df, "_frozen_at", None)
+    if path:
+        _delete(df.sparkSession, [path])
+
+
 def freeze(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder and read
     it back: one job computes it, later actions (and re-run tasks) see exactly
@@ -72,8 +116,12 @@ def freeze(df: DataFrame, compression: str = "snappy") -> DataFrame:
 
     spark = df.sparkSession
     path = checkpoint_dir(spark).rstrip("/") + "/frozen/" + uuid.uuid4().hex
+    if _made:
+        _made[-1].append(path)
     df.write.mode("errorifexists").parquet(path, compression=compression)
-    return spark.read.parquet(path)
+    frozen = spark.read.parquet(path)
+    frozen._frozen_at = path
+    return frozen
 
 
 _SHIPPED_CONF = "mixcert.package.shipped"
