@@ -120,7 +120,7 @@ def exchange_classes(follows: np.ndarray, classes: int) -> np.ndarray:
     of[order] = np.minimum(np.arange(len(order)), classes - 1)
     member = np.eye(classes + 1)
     between = member[of].T @ follows @ member[of]
-    moved = 1
+    least, moved = 1e-6 + 1e-9 * follows.sum(), 1  # a gain that is more than rounding
     while moved:  # every move gains, so this ends
         moved = 0
         for u in order:
@@ -137,9 +137,10 @@ def exchange_classes(follows: np.ndarray, classes: int) -> np.ndarray:
             value = (_gain(between + right) - _gain(between)).sum(1) + (_gain(between.T + left) - _gain(between.T)).sum(1)
             middle = np.diag(between)
             value += _gain(middle + right + left + own) - _gain(middle + right) - _gain(middle + left) + _gain(middle)
+            rows, cols = rows + left, cols + right  # these follow and precede the unit whatever its class
             value -= _gain(rows + right.sum() + own) - _gain(rows) + _gain(cols + left.sum() + own) - _gain(cols)
             best = int(np.argmax(value[:-1]))
-            if value[best] <= value[home] + 1e-6:
+            if value[best] <= value[home] + least:
                 best = home
             of[u], moved = best, moved + (best != home)
             between[best] += right

@@ -446,3 +446,18 @@ def test_pipeline_stages_return_documents(spark, small_dir):
         docs = freeze(stage(spark, docs, small_dir))
         assert docs.columns == columns and docs.count()
     assert "token_ids" in corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).columns
+
+
+def test_no_single_move_improves_the_classes():
+    rng = np.random.default_rng(9)
+    follows = rng.poisson(3 * rng.random((13, 13)) ** 3 * 10).astype(float)
+    classes = class_model.exchange_classes(follows, 4)
+    x = lambda n: (n * np.log(np.maximum(n, 1))).sum()
+
+    def value(of):
+        between = np.eye(5)[of].T @ follows @ np.eye(5)[of]
+        return x(between) - x(between.sum(0)) - x(between.sum(1))
+
+    best = value(classes)
+    for unit, new in itertools.product(range(12), range(4)):
+        assert value(np.where(np.arange(13) == unit, new, classes)) <= best + 1e-4
