@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck
 from helpers import assert_frames_match
-from mixcert.plans import certification, preparation, profiling, validation
+from mixcert.plans import certification, preparation, production, profiling, validation
 
 CASES = [
     (profiling.read_observations, profiling.READ_OBSERVATIONS_SQL),
@@ -39,6 +39,8 @@ CASES = [
     (certification.cheapest_approved_mix, certification.CHEAPEST_APPROVED_MIX_SQL),
     (certification.certification_outcomes, certification.CERTIFICATION_OUTCOMES_SQL),
     (certification.cost_strength_frontier, certification.COST_STRENGTH_FRONTIER_SQL),
+    (production.restore_batch_recipes, production.RESTORE_BATCH_RECIPES_SQL),
+    (production.nearest_tested_mixes, production.NEAREST_TESTED_MIXES_SQL),
 ]
 
 
