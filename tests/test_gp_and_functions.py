@@ -119,3 +119,16 @@ def test_relevance_search_finds_the_feature_that_matters(spark):
     assert found.bound > start.bound and found.lengthscales[1] > 4 * found.lengthscales[0]
     again = gp.relevance_search(df, ["a", "b"], "y", found)
     np.testing.assert_array_equal(again.lengthscales, found.lengthscales)
+
+
+def test_bound_gradient_matches_small_steps(spark):
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(200, 3))
+    df = spark.createDataFrame([(*map(float, x), float(np.sin(x[0]) + 0.3 * x[1])) for x in X], "a double, b double, c double, y double")
+    Z, ls, names = gp.choose_inducing(df, ["a", "b", "c"], 15), np.array([0.8, 1.5, 4.0]), ["a", "b", "c"]
+    square, target, *slopes, n, yy = gp.gradient_sums(df, names, "y", Z, ls)
+    found = gp.bound_gradient(Z, ls, 1.3, gp.NOISE, square, target, *slopes)
+    steps = [ls * np.exp(d * 1e-3 * np.eye(3)[j]) for j in range(3) for d in (1, -1)]
+    sums = gp.kernel_sums(df, names, "y", Z, steps)
+    bounds = np.array([gp.bound_for(*sums[s][:4], 1.3) for s in range(6)])
+    np.testing.assert_allclose(found, (bounds[::2] - bounds[1::2]) / 2e-3, rtol=1e-3)
