@@ -41,12 +41,14 @@ def reliability_scores(
     carry: list[str] | None = None,
     n_keep: int | None = None,
     seed: int = 42,
+    tables: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Per (key, model): pred_mean, pred_std and rel_<i> = P(strength ≥
     thresholds[i]) for each threshold.  ``rows`` should be hash-partitioned on
-    ``key`` so the per-row aggregate after the fan-out reuses that layout."""
+    ``key`` so the per-row aggregate after the fan-out reuses that layout.
+    ``tables`` are the models' scoring tables, if they exist already."""
     carry = list(carry or [])
-    summary, thinned = scoring.scoring_tables(draws, scalers, n_keep, seed)
+    summary, thinned = tables or scoring.scoring_tables(draws, scalers, n_keep, seed)
     rz = scoring.with_predictive_moments(
         scoring.standardise_for_models(rows, summary, keep=[key, *carry])
     )
@@ -69,6 +71,7 @@ def certify(
     carry: list[str] | None = None,
     n_keep: int | None = None,
     seed: int = 42,
+    tables: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Decision table: reliability_prob, cost, approved, expected_strength and
     strength_std per (model, key).  Incomplete rows get null numbers and are
@@ -79,7 +82,7 @@ def certify(
         "cost", F.when(F.col("_complete"), cost)
     )
     scored = reliability_scores(
-        rows, key, draws, scalers, [s_min], carry=["cost", "_complete", *carry], n_keep=n_keep, seed=seed
+        rows, key, draws, scalers, [s_min], carry=["cost", "_complete", *carry], n_keep=n_keep, seed=seed, tables=tables
     )
     ok = F.col("_complete")
     return scored.select(
