@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mixcert.functions.features import FEATURES, TARGET, feature_columns
 from mixcert.operators import prepare
 from mixcert.operators.blr import BlrPosterior, Stats
+from mixcert.operators.cross_validation import merge_statistics, standardise_statistics
 from mixcert.plans import fitting, preparation
 
 
@@ -60,3 +61,21 @@ def test_own_fold_has_no_influence(spark, small_dir):
         cross_validate(r, fitting.HIERARCHICAL, ["test_id"], TARGET).where("fold = 2").toPandas().sort_values("test_id") for r in (rows, changed)
     )
     pd.testing.assert_frame_equal(before.reset_index(drop=True), after.reset_index(drop=True), rtol=1e-9)
+
+
+def test_a_mix_without_cement_does_not_drown_the_other_features():
+    """Its water-cement ratio of about 1e12 leaves the spread of all other features as it is."""
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(400, 3)) * [50.0, 0.1, 1.0]
+    X[7, 2] = 1.8e12
+    y = X[:, 0] * 0.1 + X[:, 1] * 30 + rng.normal(size=400)
+    centred, upper = X - X.mean(0), np.triu_indices(3)
+    parts = []
+    for own in np.array_split(np.arange(400), 4):
+        near = X[own] - X[own].mean(0)
+        parts.append(Stats(100, y[own].mean(), y[own].var(), X[own].mean(0), (near.T @ near / 100)[upper], (y[own] - y[own].mean()) @ near / 100))
+    found, _, scale = standardise_statistics(merge_statistics(parts))
+    np.testing.assert_allclose(scale, X.std(0), rtol=1e-6)
+    np.testing.assert_allclose(found.C, np.corrcoef(X.T), atol=1e-6)
+    np.testing.assert_allclose(found.cy, (y - y.mean()) @ (centred / X.std(0)) / 400, rtol=1e-6)
+    assert np.isfinite(BlrPosterior(found, fitting.HIERARCHICAL).moments()[0]).all()
