@@ -242,6 +242,8 @@ def predictive_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     summary, thinned = scoring.scoring_tables(draws, scalers)
     s = scored_labelled(spark, data_dir, summary=summary)
     q = quantile_table(s, thinned, "test_id", levels, names, ["pred_mean", "y_true"])
+    # Numbering reads its rows twice, so they are scored and stored first.
+    q = freeze(q.select("model", "test_id", "y_true", "pred_mean", "lo50", "hi50", "lo95", "hi95"))
     ranked = global_row_number(q, ["y_true", "test_id"], ["model"], out_col="idx")
     return ranked.select("model", "test_id", "idx", "y_true", "pred_mean", "lo50", "hi50", "lo95", "hi95")
 

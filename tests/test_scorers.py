@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixcert.functions.features import AMOUNTS, FEATURES
-from mixcert.functions.normal import np_normal_cdf
+from mixcert.functions.normal import np_normal_cdf, np_normal_pdf
+from mixcert.operators.draw_averages import DrawAverages
 from mixcert.operators.shifts import ShiftSeries
 from mixcert.plans import certification, gaussian_process, inputs
 
@@ -82,6 +83,25 @@ def test_series_is_exact_to_its_tolerance():
         np.testing.assert_allclose(found[name], np_normal_cdf(x + change[name] @ slopes[:, f].T).mean(axis=1), atol=2e-5)
 
 
+def test_draw_averages_match_double_precision():
+    rng = np.random.default_rng(4)
+    alpha, beta, sigma = rng.normal(35, 0.3, 4000), rng.normal(0, 0.5, (4000, 3)), rng.normal(6, 0.1, 4000)
+    z, value = rng.normal(0, 3, (50, 3)), rng.normal(35, 15, 50)
+    z[0, 2] = 1e12  # a mix without cement
+    draws = DrawAverages(alpha, beta, sigma)
+    x = (value[:, None] - alpha - z @ beta.T) / sigma
+    share, density = draws.below(z, value)
+    np.testing.assert_allclose(share, np_normal_cdf(x).mean(axis=1), atol=3e-7)
+    np.testing.assert_allclose(density, (np_normal_pdf(x) / sigma).mean(axis=1), atol=1e-7)
+    features = {"small": [1], "joint": [0, 1]}
+    change = {"small": rng.normal(0, 0.02, (50, 1)), "joint": rng.normal(0, 2, (50, 2))}
+    found = draws.shifted(z, 35.0, ShiftSeries(draws.slopes, features, np.float32), change)
+    for name, f in features.items():
+        moved = z.copy()
+        moved[:, f] += change[name]
+        np.testing.assert_allclose(found[name], np_normal_cdf((alpha + moved @ beta.T - 35) / sigma).mean(axis=1), atol=2e-5)
+
+
 def test_saved_gp_validation(spark, small_dir):
     found = gaussian_process.validate_saved_gp(spark, small_dir).toPandas()
     scored = gaussian_process.scored_with_saved_gps(spark, small_dir).toPandas()
