@@ -130,7 +130,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     )
     # Every block of queries is sent once to each shard of candidates.
     sent = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    lists = stored.join(sent, "shard").mapInArrow(_search(k), _LISTS)
+    # Few queries look small before they are repeated for every shard, so Spark would gather all copies on the driver.
+    lists = stored.join(sent.hint("merge"), "shard").mapInArrow(_search(k), _LISTS)
     while shards > 1:
         shards = -(-shards // FAN_IN)
         lists = lists.withColumn("shard", F.pmod("shard", F.lit(shards)))

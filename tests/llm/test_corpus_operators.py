@@ -380,6 +380,13 @@ def test_top_k_matches_all_products(spark):
     assert topk.top_k(table.limit(0), table, 5).count() == 0
 
 
+def test_top_k_queries_are_not_gathered_on_the_driver(spark):
+    rows = spark.range(40).selectExpr("id", "array(id % 7, id % 5) AS vector")
+    found = topk.top_k(rows.where("id % 20 = 0"), rows, 2)
+    assert len(found.collect()) == 4
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_k_of_repeated_query_ids(spark):
     stored = spark.createDataFrame([(i, [i, 10 - i]) for i in range(10)], "id long, vector array<long>")
     asked = spark.createDataFrame([(99, [1, 0]), (99, [1, 0]), (99, [0, 1])], "id long, vector array<long>")
