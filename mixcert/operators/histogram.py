@@ -43,10 +43,10 @@ def histogram(
         .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(n_bins)))
         .select(*group_cols, "_lo", "_w", "_n")
     )
-    # One stats row per group; the join strategy is left to adaptive execution,
-    # which broadcasts it once its real size is known to be small.
+    # One row per group, sent to every task: the values themselves are never moved, so a group of any size
+    # is counted where its rows are.
     counts = (
-        x.join(stats, group_cols)
+        x.join(F.broadcast(stats), group_cols)
         .withColumn("bin", bin_index(F.col("_x"), F.col("_lo"), F.col("_w"), n_bins))
         .groupBy(*group_cols, "bin")
         .agg(F.count(F.lit(1)).alias("count"))

@@ -79,6 +79,19 @@ def test_engineered_features_example(spark):
     assert zero.water_cement_ratio == pytest.approx(180.0 * 1e10) and zero.scm_fraction == 0.0
 
 
+def test_histogram_does_not_move_its_values(spark):
+    """Values are counted where they are; with joins by shuffle, one task would receive a whole group."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = histogram(spark.range(100).selectExpr("id % 2 AS g", "id AS v"), ["g"], "v", 3)
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert counted.groupBy().sum("count").first()[0] == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastExchange") == 1
+
+
 def test_histogram_edges(spark):
     # Made-up values: one column with its maximum on the last edge, one constant.
     pdf = pd.DataFrame({"g": ["a"] * 4 + ["k"] * 3, "v": [0.0, 1.0, 2.0, 3.0, 5.0, 5.0, 5.0]})
