@@ -91,11 +91,11 @@ def test_draw_averages_match_double_precision():
     draws = DrawAverages(alpha, beta, sigma)
     x = (value[:, None] - alpha - z @ beta.T) / sigma
     share, density = draws.below(z, value)
-    np.testing.assert_allclose(share, np_normal_cdf(x).mean(axis=1), atol=3e-7)
-    np.testing.assert_allclose(density, (np_normal_pdf(x) / sigma).mean(axis=1), atol=1e-7)
+    np.testing.assert_allclose(share, np_normal_cdf(x).mean(axis=1), atol=1e-12)
+    np.testing.assert_allclose(density, (np_normal_pdf(x) / sigma).mean(axis=1), atol=1e-12)
     features = {"small": [1], "joint": [0, 1]}
     change = {"small": rng.normal(0, 0.02, (50, 1)), "joint": rng.normal(0, 2, (50, 2))}
-    found = draws.shifted(z, 35.0, ShiftSeries(draws.slopes, features, np.float32), change)
+    found = draws.shifted(z, 35.0, ShiftSeries(draws.slopes, features), change)
     for name, f in features.items():
         moved = z.copy()
         moved[:, f] += change[name]
