@@ -145,3 +145,15 @@ def test_bound_gradient_matches_small_steps(spark):
     sums = gp.kernel_sums(df, names, "y", Z, steps)
     bounds = np.array([gp.bound_for(*sums[s][:4], 1.3) for s in range(6)])
     np.testing.assert_allclose(found, (bounds[::2] - bounds[1::2]) / 2e-3, rtol=1e-3)
+    A, r, _, _, L_inv = gp.kernel_sums(df, names, "y", Z, [ls])[0]
+    at_once = gp.bound_slopes(df, names, "y", Z, ls, 1.3, gp.NOISE, A, r, L_inv)
+    np.testing.assert_allclose(at_once, found, rtol=1e-6)
+
+
+def test_relevance_search_with_many_rows(spark):
+    """Sums over many rows must keep their small directions, or the bound cannot be computed."""
+    u = lambda seed: (F.xxhash64(F.col("id"), F.lit(seed)) % 1000) / 1000
+    df = spark.range(200_000).select(u(1).alias("a"), u(2).alias("b")).withColumn("y", F.col("a") + 0.1 * F.col("b") ** 2)
+    start, _ = gp.tune(df, ["a", "b"], "y", gp.choose_inducing(df, ["a", "b"], 60), 0.0, 1.0, restarts=5)
+    found = gp.relevance_search(df, ["a", "b"], "y", start)
+    assert np.isfinite(found.lengthscales).all() and found.bound >= start.bound
