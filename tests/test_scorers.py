@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mixcert.functions.features import AMOUNTS, FEATURES
 from mixcert.functions.normal import np_normal_cdf, np_normal_pdf
 from mixcert.operators.draw_averages import DrawAverages
+from mixcert.operators.gp import SavedGp
 from mixcert.operators.shifts import ShiftSeries
 from mixcert.plans import certification, gaussian_process, inputs
 
@@ -102,6 +103,41 @@ def test_draw_averages_match_double_precision():
         np.testing.assert_allclose(found[name], np_normal_cdf((alpha + moved @ beta.T - 35) / sigma).mean(axis=1), atol=2e-5)
 
 
+def test_draws_that_hardly_differ_are_averaged_by_their_moments():
+    rng = np.random.default_rng(5)
+    center = np.array([4.0, -2.0, 1.0])
+    alpha, beta, sigma = rng.normal(38, 0.01, 2000), center + rng.normal(0, 0.01, (2000, 3)), rng.normal(6, 0.01, 2000)
+    z, value = rng.normal(size=(300, 3)), rng.normal(38, 9, 300)
+    z[:2] = [[1e12, 0, 0], [1e100, 0, 0]]  # mixes without cement: all draws are needed
+    draws = DrawAverages(alpha, beta, sigma)
+    known, _, _ = draws.moments.below(draws.numbers(z, value))
+    assert len(known) > 290 and known.min() == 2
+    x = (value[:, None] - alpha - z @ beta.T) / sigma
+    share, density = draws.below(z, value)
+    np.testing.assert_allclose(share, np_normal_cdf(x).mean(axis=1), atol=1e-8)
+    np.testing.assert_allclose(density, (np_normal_pdf(x) / sigma).mean(axis=1), atol=1e-10)
+    features = {"one": [1], "two": [0, 2]}
+    change = {"one": rng.normal(0, 0.1, (300, 1)), "two": rng.normal(0, 0.3, (300, 2))}
+    found = draws.shifted(z, 35.0, ShiftSeries(draws.slopes, features), change)
+    for name, f in features.items():
+        moved = z.copy()
+        moved[:, f] += change[name]
+        np.testing.assert_allclose(found[name], np_normal_cdf((alpha + moved @ beta.T - 35) / sigma).mean(axis=1), atol=2e-5)
+
+
+def test_saved_gp_in_blocks_matches_its_formula():
+    rng = np.random.default_rng(6)
+    points, weights, length = rng.normal(size=(430, 3)), rng.normal(size=430), np.array([0.5, 1.0, 2.0])
+    saved = SavedGp(points, weights, length, 2.0, 0.1, 40.0, 10.0)
+    X = rng.normal(size=(600, 3))  # several blocks of rows and panels of the factor
+    near = lambda A: 2.0 * np.exp(-0.5 * (((A[:, None] - points) / length) ** 2).sum(-1))
+    k = near(X)
+    variance = 2.0 - np.einsum("ij,ij->i", k, np.linalg.solve(near(points) + 0.1 * np.eye(430), k.T).T)
+    mean, sd = saved.predict(X, include_noise=True)
+    np.testing.assert_allclose(mean, 40 + 10 * k @ weights, rtol=1e-9)
+    np.testing.assert_allclose(sd, 10 * np.sqrt(variance + 0.1), rtol=1e-9)
+
+
 def test_saved_gp_validation(spark, small_dir):
     found = gaussian_process.validate_saved_gp(spark, small_dir).toPandas()
     scored = gaussian_process.scored_with_saved_gps(spark, small_dir).toPandas()
