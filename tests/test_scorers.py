@@ -103,6 +103,21 @@ def test_draw_averages_match_double_precision():
         np.testing.assert_allclose(found[name], np_normal_cdf((alpha + moved @ beta.T - 35) / sigma).mean(axis=1), atol=2e-5)
 
 
+def test_few_nodes_stand_for_many_draws():
+    rng = np.random.default_rng(8)
+    for spread in (0.05, 0.3, 1.0):
+        alpha, beta, sigma = rng.normal(38, spread, 3000), rng.normal(0, spread, (3000, 3)), rng.normal(6, 0.1, 3000)
+        z, value = rng.normal(size=(500, 3)), rng.normal(38, 9, 500)
+        z[0, 1] = 1e12  # a mix without cement: all draws are needed
+        draws = DrawAverages(alpha, beta, sigma)
+        known, _, _ = draws.nodes.below(draws.numbers(z, value))
+        assert len(known) > 450 and known.min() == 1
+        x = (value[:, None] - alpha - z @ beta.T) / sigma
+        share, density = draws.below(z, value, by_nodes=True)
+        np.testing.assert_allclose(share, np_normal_cdf(x).mean(axis=1), atol=1e-7)
+        np.testing.assert_allclose(density, (np_normal_pdf(x) / sigma).mean(axis=1), atol=1e-6)
+
+
 def test_draws_that_hardly_differ_are_averaged_by_their_moments():
     rng = np.random.default_rng(5)
     center = np.array([4.0, -2.0, 1.0])
