@@ -38,6 +38,29 @@ def test_sparse_gp_equals_exact_gp_when_every_row_is_inducing(spark):
     assert gp.bound_for(A, r, n, yy, c, eta) == pytest.approx(exact, abs=1e-3)
 
 
+def test_tuning_scans_each_length_scale_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    X = rng.standard_normal((300, 2))
+    rows = spark.createDataFrame(pd.DataFrame(X, columns=["a", "b"]).assign(t=np.sin(X[:, 0])))
+    scanned, sums = [], gp.kernel_sums
+    monkeypatch.setattr(gp, "kernel_sums", lambda *args: scanned.extend(ls[0] for ls in args[-1]) or sums(*args))
+    model, tried = gp.tune(rows, ["a", "b"], "t", X[:40], 0.0, 1.0)
+    assert len(tried) == 19 and len(scanned) == 16
+    assert np.diff(np.log(np.sort(scanned))).min() > 1e-6
+    assert model.bound == pytest.approx(max(bound for _, _, bound in tried))
+
+
+def test_rows_far_from_all_inducing_points_change_no_sum():
+    rng = np.random.default_rng(4)
+    Z, ls = rng.standard_normal((70, 2)), np.full(2, 0.1)
+    X, y = np.concatenate([Z + 0.05, Z + 9]), rng.standard_normal(140)
+    L_inv = gp.inducing_factor(Z, ls)
+    U = gp.whitened(X, Z, ls, L_inv)
+    square, target = gp.near_sums(gp.kernel(X, Z, ls), L_inv, y)
+    np.testing.assert_allclose(square.reshape(70, 70), U.T @ U, atol=1e-12)
+    np.testing.assert_allclose(target, U.T @ y, atol=1e-12)
+
+
 def test_normal_functions():
     xs = np.linspace(-6, 6, 121)
     exact = np.array([0.5 * math.erfc(-x / math.sqrt(2)) for x in xs])
