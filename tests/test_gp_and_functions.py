@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mixcert.functions.features import engineered_columns
 from mixcert.functions.normal import normal_cdf, normal_ppf, np_normal_cdf, np_normal_ppf
-from mixcert.functions.randomness import keyed_normal, keyed_uniform
+from mixcert.functions.randomness import keyed_normal, keyed_uniform, normal_seeds
 from mixcert.operators import gp
 from mixcert.operators.histogram import histogram
 
@@ -88,6 +88,19 @@ def test_keyed_random_numbers_ignore_partitioning(spark):
     assert abs(pa.z.mean()) < 0.05 and abs(pa.z.std() - 1) < 0.05
 
 
+def test_reliability_is_the_share_of_the_predictive_draws(spark):
+    from mixcert.plans.gaussian_process import N_DRAWS, SEED, share_reaching
+
+    rows = [(-3, 36.0, 2.0), (0, 35.0, 4.0), (7, 35.5, 0.1), (2**40 + 1, 30.0, 3.0)]
+    rows = spark.createDataFrame(rows, "candidate_id long, mean double, sd double")
+    value = F.col("mean") + F.col("sd") * keyed_normal(SEED, "gp_draw", F.col("candidate_id"), F.col("i"))
+    drawn = rows.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(N_DRAWS - 1))))
+    want = {r[0]: r[1] for r in drawn.groupBy("candidate_id").agg(F.avg((value >= 35).cast("double"))).collect()}
+    seeds = normal_seeds(SEED, "gp_draw", F.col("candidate_id"))
+    got = {r[0]: r[1] for r in rows.select("candidate_id", share_reaching("mean", "sd", *seeds)).collect()}
+    assert got == want and 0 < got[2**40 + 1] < 0.5 < got[-3] < 1
+
+
 def test_engineered_features_example(spark):
     row = spark.createDataFrame(
         [(266.0, 114.0, 0.0, 228.0, 365)], "cement double, blast_furnace_slag double, fly_ash double, water double, age int"
